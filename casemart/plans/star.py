@@ -74,11 +74,13 @@ def star(tables: Tables, dims: tuple[str, ...] = (), year: int | None = None, kn
     return out.withColumnRenamed("cal_ano", "ano")
 
 
-MEASURES = {
-    "notificacoes": F.col("qtd_notificacao"),
-    "confirmados": F.col("flag_confirmado"),
-    "obitos": F.col("flag_obito_covid"),
-}
+def measures() -> dict[str, F.Column]:
+    """The three additive measures under their dashboard names."""
+    return {
+        "notificacoes": F.col("qtd_notificacao"),
+        "confirmados": F.col("flag_confirmado"),
+        "obitos": F.col("flag_obito_covid"),
+    }
 
 
 def dw_years(tables: Tables) -> DataFrame:
@@ -88,12 +90,12 @@ def dw_years(tables: Tables) -> DataFrame:
 
 def dw_kpis(tables: Tables, year: int | None = None, **kw) -> DataFrame:
     """Sums of the three measures; with no year the unknown date counts too; zeros when empty."""
-    return totals(star(tables, year=year, **kw), None, MEASURES)
+    return totals(star(tables, year=year, **kw), None, measures())
 
 
 def dw_kpis_by_year(tables: Tables, **kw) -> DataFrame:
     """The headline sums per calendar year (0 for the unknown date) in one pass."""
-    return grouped_totals(star(tables, **kw), ["ano"], None, MEASURES).orderBy("ano")
+    return grouped_totals(star(tables, **kw), ["ano"], None, measures()).orderBy("ano")
 
 
 def dw_monthly(tables: Tables, year: int | None = None, **kw) -> DataFrame:
@@ -106,7 +108,7 @@ def dw_monthly(tables: Tables, year: int | None = None, **kw) -> DataFrame:
 def dw_monthly_outcomes(tables: Tables, year: int | None = None, **kw) -> DataFrame:
     """Notifications, confirmed cases and deaths per calendar month, known dates only."""
     facts = star(tables, year=year, known_dates=True, **kw)
-    return grouped_totals(facts, ["ano_mes"], None, MEASURES).orderBy("ano_mes")
+    return grouped_totals(facts, ["ano_mes"], None, measures()).orderBy("ano_mes")
 
 
 def dw_monthly_by_municipality(tables: Tables, year: int | None = None, **kw) -> DataFrame:

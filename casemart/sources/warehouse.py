@@ -23,7 +23,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from casemart.sources import fs
 from casemart.vocabulary import (
@@ -38,17 +46,26 @@ from casemart.vocabulary import (
     USED_COLS,
 )
 
-_STAGING_DDL = "id_registro bigint, linha bigint, " + ", ".join(f"{c} string" for c in USED_COLS)
+_TYPES = {"int": IntegerType(), "bigint": LongType(), "string": StringType(), "date": DateType(),
+          "timestamp": TimestampType()}
+
+
+def schema_of(spec: str) -> StructType:
+    """A flat schema from ``"name type, name type"`` (types: int, bigint, string, date, timestamp)."""
+    fields = []
+    for item in spec.split(","):
+        name, kind = item.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
+
 
 SCHEMAS: dict[str, StructType] = {
-    DIM_TIME: StructType.fromDDL("sk_tempo int, data date, ano int, mes int, ano_mes string"),
-    DIM_LOCATION: StructType.fromDDL("sk_local int, municipio string"),
-    DIM_PROFILE: StructType.fromDDL("sk_perfil int, faixa_etaria string, sexo string"),
-    DIM_COMORBIDITY: StructType.fromDDL(
-        "sk_como int, " + ", ".join(f"{c} string" for c in COMORBIDITY_DIM_COLS)
-    ),
-    STAGING: StructType.fromDDL(_STAGING_DDL),
-    FACT: StructType.fromDDL(
+    DIM_TIME: schema_of("sk_tempo int, data date, ano int, mes int, ano_mes string"),
+    DIM_LOCATION: schema_of("sk_local int, municipio string"),
+    DIM_PROFILE: schema_of("sk_perfil int, faixa_etaria string, sexo string"),
+    DIM_COMORBIDITY: schema_of("sk_como int, " + ", ".join(f"{c} string" for c in COMORBIDITY_DIM_COLS)),
+    STAGING: schema_of("id_registro bigint, linha bigint, " + ", ".join(f"{c} string" for c in USED_COLS)),
+    FACT: schema_of(
         "sk_data_notificacao int, sk_local int, sk_perfil int, sk_como int, "
         "qtd_notificacao int, flag_confirmado int, flag_obito_covid int, ano int"
     ),
