@@ -176,7 +176,15 @@ class Warehouse:
         schema = SCHEMAS[table]
         if not segments:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*segments)
+        if table not in PARTITION_COLUMNS or len(segments) == 1:
+            return self.spark.read.schema(schema).parquet(*segments)
+        # Each partitioned segment is its own partition root, so they are
+        # read one by one and concatenated.
+        parts = [self.spark.read.schema(schema).parquet(seg) for seg in segments]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """Current rows of ``table`` in ``snapshot`` (default: the latest)."""
