@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -117,15 +118,25 @@ def load_warehouse(
     sizes = {}
     candidates = dimension_candidates(staged).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for dim in (DIM_LOCATION, DIM_COMORBIDITY, DIM_PROFILE):
+        # One pass over staging fills the cache; the three dimensions are then
+        # independent, small jobs and run concurrently.
+        candidates.count()
+
+        def merge_one(dim: str):
             merge = merge_dimension(dim, wh.read(dim, base), candidates=candidates,
                                     single_task_limit=single_task_limit)
-            if merge.count:
-                snap = snap.append(dim, wh.write_segment(dim, merge.rows))
+            segment = wh.write_segment(dim, merge.rows) if merge.count else None
             merge.release()
-            appended[dim] = merge.count
-            sizes[dim] = merge.size
-            done(dim)
+            return merge, segment
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            merges = list(pool.map(merge_one, (DIM_LOCATION, DIM_COMORBIDITY, DIM_PROFILE)))
+        for merge, segment in merges:
+            if segment:
+                snap = snap.append(merge.table, segment)
+            appended[merge.table] = merge.count
+            sizes[merge.table] = merge.size
+            done(merge.table)
     finally:
         candidates.unpersist()
     sizes[DIM_TIME] = (count_rows(wh.read(DIM_TIME, snap)) if base.tables.get(DIM_TIME)
