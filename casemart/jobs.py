@@ -72,14 +72,16 @@ _LOCK = threading.Lock()
 
 def _cached_load(spark: SparkSession, key_paths: list[str], kind: str, run) -> tuple[Warehouse, Snapshot]:
     key = f"{kind}-{_fingerprint(spark, key_paths)}"
+    # The memo holds session objects, so it is kept per running application.
+    memo_key = f"{spark.sparkContext.applicationId}/{key}"
     with _LOCK:
-        if key in _LOADED:
-            return _LOADED[key]
+        if memo_key in _LOADED:
+            return _LOADED[memo_key]
         wh = Warehouse(spark, f"{checkpoint_root(spark)}/casemart/warehouses/{key}")
         snap = wh.snapshot()
         if not (snap.has(FACT) and snap.tables[FACT]):
             snap = run(wh).snapshot
-        _LOADED[key] = (wh, snap)
+        _LOADED[memo_key] = (wh, snap)
         return wh, snap
 
 

@@ -87,6 +87,7 @@ def test_date_rules(spark):
         assert got[d] == tuple(expected), d
 
 
+# Padded and control-character values below are made up for the test.
 @pytest.mark.parametrize(
     "raw, staged",
     [
