@@ -2,8 +2,9 @@
 
 Word frequencies, and how often letters follow each other, are counted over all
 training documents.  Frequent words make the vocabulary of a small recurrent
-network; a rarer word is its "other" class times the letter model's probability
-of its spelling.  The network is fitted on a bounded sample of training texts
+network.  A rarer word is predicted by its last letter first, and then by its
+count or, where that is small or unknown, by the letter model's probability of
+its spelling.  The network is fitted on a bounded sample of training texts
 and scores every document from start to end.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,105 +29,140 @@ CLASS_WORDS = 50
 # Words whose counts travel with the model; the counts of all others are joined.
 FREQUENT_WORDS = 200_000
 TRAINING_TEXTS = 1_500
-TRAINING_WORDS = 500_000
+TRAINING_WORDS = 400_000
 SMOOTHING = 0.1
+DISCOUNT = 0.75
 
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0x0123456789ABCDEF)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(spelled, key, n): how often each word hash, and each three-symbol code, occurs in ``text``.
+    """(spelled, key, last, n): how often each word hash, and each three-symbol code, occurs in ``text``.
 
+    ``last`` is the symbol that a word ends with.
     Letters are counted once for each word of a text, so that frequent words do
     not outweigh the rare ones that the letter model is for.
     """
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, codes = [np.full(len(batch), END)], []
+            found, lasts, codes = [np.full(len(batch), END)], [np.zeros(len(batch), dtype=np.int64)], []
             for text in batch["text"]:
                 for data, starts, ends, hashes in scan(text):
                     found.append(hashes)
+                    lasts.append(spelling.SYMBOL[data[ends - 1]])
                     _, first = np.unique(hashes, return_index=True)
                     inside = np.zeros(len(data) + 2, dtype=np.int8)
                     inside[starts[first]] = 1
                     inside[ends[first] + 1] -= 1
                     codes.append(spelling.contexts(data)[np.cumsum(inside[:-1], dtype=np.int8) > 0])
-            words, counts = np.unique(np.concatenate(found), return_counts=True)
+            words, place, counts = np.unique(np.concatenate(found), return_index=True, return_counts=True)
             letters, letter_counts = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_counts=True)
             yield pd.DataFrame({
                 "spelled": np.repeat([False, True], [len(words), len(letters)]),
                 "key": np.concatenate([words.view(np.int64), letters]),
+                "last": np.concatenate([np.concatenate(lasts)[place], np.zeros(len(letters), dtype=np.int64)]),
                 "n": np.concatenate([counts, letter_counts])})
 
-    counted = texts.select("text").mapInPandas(run, "spelled boolean, key long, n long")
-    return counted.groupBy("spelled", "key").agg(F.sum("n").alias("n"))
+    counted = texts.select("text").mapInPandas(run, "spelled boolean, key long, last long, n long")
+    return counted.groupBy("spelled", "key").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+
+
+class TextCounts(NamedTuple):
+    """What is read from a text: the sums are over its words and its end."""
+
+    numbers: np.ndarray           # the network's number of each word
+    n_known: int                  # words with a known count
+    frequent_score: float         # sum of log10(count + smoothing) over them
+    within: float                 # log-probability of rarer words within their kinds
+    rare: np.ndarray              # distinct other words, as signed hashes
+    repeats: np.ndarray
 
 
 @dataclass
 class LanguageModel:
     """All that a task needs to score texts."""
 
-    vocabulary: np.ndarray        # word hashes in ascending order
-    numbers: np.ndarray           # the network's number of each
+    frequent: np.ndarray          # hashes of frequent words in ascending order
+    counts: np.ndarray            # how often each occurs
+    numbers: np.ndarray           # the network's number of each, -1 outside its vocabulary
+    end_count: int
+    end_number: int
     letters: np.ndarray           # log-probability of each three-symbol code
+    of_last: np.ndarray           # words outside the vocabulary, by last symbol
+    unseen: np.ndarray            # share of them that is left to the letter model
+    spelled_last: np.ndarray      # log-share of last symbols in the letter model
     network: ClassFactoredGru
-    frequent: np.ndarray          # hashes of frequent words in ascending order
-    frequent_counts: np.ndarray
 
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """(inputs, words, hashes, log-probability of the spelling of other words); the end is a word."""
-        words, hashes, last, spelled = [], [], [], 0.0
+    def read(self, text: str) -> TextCounts:
+        """The words of a text and its end, as the network and the base need them."""
+        numbers, n_known, frequent_score, within = [], 0, 0.0, 0.0
+        rare, repeats = [], []
         for data, starts, ends, found in scan(text):
-            number = self._number(found)
-            other = number == len(self.numbers)
-            if other.any():
-                sums = np.concatenate([[0.0], np.cumsum(self.letters[spelling.contexts(data)])])
-                spelled += float((sums[ends[other] + 1] - sums[starts[other]]).sum())
-            words.append(number)
-            hashes.append(found)
-            last.append(spelling.SYMBOL[data[ends - 1]])
-        end = np.array([END])
-        words, hashes = np.concatenate([*words, self._number(end)]), np.concatenate([*hashes, end])
-        # Other words are told apart by their last symbol when they are read.
-        given = np.where(words == len(self.numbers), words + np.concatenate([*last, [0]]).astype(np.int64), words)
-        return given, words, hashes, spelled
-
-    def _number(self, hashes: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[place] == hashes, self.numbers[place], len(self.numbers))
-
-    def count_of(self, hashes: np.ndarray) -> np.ndarray:
-        """Training counts of frequent words, 0 for all others."""
-        if not len(self.frequent):
-            return np.zeros(len(hashes), dtype=np.int64)
-        place = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[place] == hashes, self.frequent_counts[place], 0)
-
-
-def fit(frequent: pd.DataFrame, letter_counts: np.ndarray, total: int, texts: list[str]) -> LanguageModel:
-    """A model from the counts of frequent words (key, n) and of letters, fitted on ``texts``."""
-    ranked = frequent.sort_values(["n", "key"], ascending=[False, True])
+            # Each distinct word is looked up once.
+            words, first, inverse, times = np.unique(
+                found, return_index=True, return_inverse=True, return_counts=True)
+            place = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+            known = self.frequent[place] == words
+            counts = np.where(known, self.counts[place], 0)
+            number = np.where(known, self.numbers[place], -1)
+            other = np.flatnonzero(number < 0)
+            start, end = starts[first[other]], ends[first[other]]
+            last = spelling.SYMBOL[data[end - 1]]
+            sums = np.zeros(len(data) + 2)
+            np.cumsum(self.letters[spelling.contexts(data)], out=sums[1:])
+            spelled = np.exp(sums[end + 1] - sums[start] - self.spelled_last[last])
+            counted = np.maximum(counts[other] - DISCOUNT, 0) / self.of_last[last]
+            within += float(np.log(counted + self.unseen[last] * spelled + 1e-300) @ times[other])
+            number[other] = CLASSES * CLASS_WORDS + last
+            numbers.append(number[inverse])
+            n_known += int(times[known].sum())
+            frequent_score += float(np.log10(counts[known] + SMOOTHING) @ times[known])
+            rare.append(words[~known])
+            repeats.append(times[~known])
+        numbers.append(np.array([self.end_number]))
+        n_known += self.end_count > 0
+        frequent_score += float(np.log10(self.end_count + SMOOTHING))
+        return TextCounts(np.concatenate(numbers), n_known, frequent_score, within,
+                          np.concatenate(rare).view(np.int64), np.concatenate(repeats))
+
+
+def fit(frequent: pd.DataFrame, by_last: np.ndarray, letter_counts: np.ndarray, texts: list[str]) -> LanguageModel:
+    """A model from counts over all training texts, its network fitted on ``texts``.
+
+    ``frequent`` has (key, last, n); ``by_last`` counts all words by last symbol.
+    """
     size = CLASSES * CLASS_WORDS
-    top = ranked.head(size)
+    ranked = frequent.sort_values(["n", "key"], ascending=[False, True])
+    top, others = ranked.head(size), ranked.iloc[size:]
     frequency = np.zeros(size)
     frequency[: len(top)] = top["n"]
-    keys = top["key"].to_numpy(np.int64).view(np.uint64)
-    # An empty slot of the vocabulary gets a number that no word has.
-    keys = np.concatenate([keys, np.arange(size - len(keys), dtype=np.uint64)])
+
+    def summed(rows: pd.DataFrame, values) -> np.ndarray:
+        return np.bincount(rows["last"].to_numpy(np.int64), weights=values, minlength=spelling.SYMBOLS)
+
+    of_last = np.maximum(by_last - summed(top, top["n"]), 0) + 1.0
+    unseen = 1 - summed(others, np.maximum(others["n"] - DISCOUNT, 0)) / of_last
+    lasts = letter_counts.reshape([spelling.SYMBOLS] * 3)[:, :, 0].sum(axis=0) + 1.0
+    network = ClassFactoredGru(CLASS_WORDS, frequency, of_last - 1.0)
+
+    keys = ranked["key"].to_numpy(np.int64).view(np.uint64)
+    counts = ranked["n"].to_numpy(np.int64)
+    numbers = np.where(np.arange(len(ranked)) < size, np.arange(len(ranked)), -1)
+    at_end = np.flatnonzero(keys == END)
     order = np.argsort(keys)
-    network = ClassFactoredGru(size + spelling.SYMBOLS, CLASS_WORDS, frequency, max(1.0, total - frequency.sum()))
-    every = frequent["key"].to_numpy(np.int64).view(np.uint64)
-    ascending = np.argsort(every)
-    model = LanguageModel(keys[order], order, spelling.log_probabilities(letter_counts), network,
-                          every[ascending], frequent["n"].to_numpy(np.int64)[ascending])
+    if not len(keys):
+        # Nothing to learn from: a hash that no word has keeps look-ups simple.
+        keys, counts, numbers, order = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.full(1, -1), np.zeros(1, int)
+    model = LanguageModel(
+        keys[order], counts[order], numbers[order], int(counts[at_end].sum()),
+        int(numbers[at_end[0]]) if len(at_end) else 0, spelling.log_probabilities(letter_counts), of_last, unseen,
+        np.log(lasts / lasts.sum()), network)
     if texts:
-        parts = [model.read(t)[:2] for t in texts]
-        given, words = (np.concatenate([p[k] for p in parts])[:TRAINING_WORDS] for k in (0, 1))
-        ends = np.zeros(sum(len(p[1]) for p in parts), dtype=bool)
-        ends[np.cumsum([len(p[1]) for p in parts]) - 1] = True
-        network.train(given, words, ends[:TRAINING_WORDS])
+        read = [model.read(t).numbers for t in texts]
+        ends = np.concatenate([np.arange(len(r)) == len(r) - 1 for r in read])
+        network.train(np.concatenate(read)[:TRAINING_WORDS], ends[:TRAINING_WORDS])
     return model
 
 
@@ -141,7 +178,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
                        text_or_empty(text_col).alias("text"))
     training = rows.where(~F.col("held_out"))
     counts = saved(count_words(training), "word-counts")
-    words = counts.where("not spelled").select("key", "n")
+    words = counts.where("not spelled").select("key", "last", "n")
     distinct, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     # The smallest count that leaves no more than FREQUENT_WORDS words.
@@ -155,23 +192,22 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     letters = np.zeros(spelling.SYMBOLS ** 3, dtype=np.int64)
     for key, n in counts.where("spelled").select("key", "n").toPandas().itertuples(index=False):
         letters[key] = n
+    by_last = np.zeros(spelling.SYMBOLS)
+    for last, n in words.groupBy("last").agg(F.sum("n")).collect():
+        by_last[last] = n
     ends = int(frequent.loc[frequent["key"] == int(END), "n"].sum()) or 1
     share = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, TRAINING_TEXTS / ends))
     sample = training.where(share).select("text").limit(2 * TRAINING_TEXTS).toPandas()["text"].tolist()
-    model = docs.sparkSession.sparkContext.broadcast(fit(frequent, letters, total, sorted(sample)))
+    model = docs.sparkSession.sparkContext.broadcast(fit(frequent, by_last, letters, sorted(sample)))
 
     def run(texts: pd.Series) -> pd.DataFrame:
         m = model.value
         read = [m.read(t) for t in texts]
-        likelihood = m.network.score_texts([r[0] for r in read], [r[1] for r in read])
-        out = []
-        for (_, _, hashes, spelled), found in zip(read, likelihood):
-            counted = m.count_of(hashes)
-            known = counted > 0
-            rare, repeats = np.unique(hashes[~known], return_counts=True)
-            out.append((len(hashes), int(known.sum()), float(np.log10(counted[known] + SMOOTHING).sum()),
-                        (found + spelled) / np.log(10), rare.view(np.int64), repeats))
-        return pd.DataFrame(out, columns=["n_tokens", "n_frequent", "frequent_score", "score", "rare", "repeats"])
+        likelihood = m.network.score_texts([r.numbers for r in read])
+        return pd.DataFrame([
+            (len(r.numbers), r.n_known, r.frequent_score, (found + r.within) / np.log(10), r.rare, r.repeats)
+            for r, found in zip(read, likelihood)],
+            columns=["n_tokens", "n_frequent", "frequent_score", "score", "rare", "repeats"])
 
     scores = F.pandas_udf(run, "n_tokens long, n_frequent long, frequent_score double, score double, "
                                "rare array<long>, repeats array<long>")

@@ -15,31 +15,37 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _log_sum(scores: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of exponentials of every row; weights keep scores far below overflow."""
+    return np.log(np.exp(scores) @ np.ones(scores.shape[1], dtype=np.float32))
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    shares = np.exp(scores)
+    shares /= (shares @ np.ones(scores.shape[1], dtype=np.float32))[:, None]
+    return shares
 
 
 class ClassFactoredGru:
     """Words are numbered class by class: word w is entry ``w % width`` of class ``w // width``.
 
-    The last class has no words of its own; it stands for all words outside the
-    vocabulary.  ``inputs`` counts the kinds of input, which may be more than
-    the words.  ``frequency`` gives the starting point of the output layers.
+    Numbers after the last word stand for kinds of words outside the vocabulary;
+    each kind is a class of its own.  ``frequency`` and ``others``, the counts of
+    words and of those kinds, give the starting point of the output layers.
     """
 
-    def __init__(self, inputs: int, width: int, frequency: np.ndarray, rest: float, hidden: int = 24, seed: int = 1):
+    def __init__(self, width: int, frequency: np.ndarray, others: np.ndarray, hidden: int = 24, seed: int = 1):
         rng = np.random.default_rng(seed)
         classes = len(frequency) // width
         by_class = frequency.reshape(classes, width).astype(np.float64) + 1e-9
         normal = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
-        share = np.append(by_class.sum(axis=1), rest + 1e-9)
+        share = np.append(by_class.sum(axis=1), others + 1.0)
         self.hidden, self.width, self.classes = hidden, width, classes
         self.weights = {
-            "input": normal(inputs, 3 * hidden, scale=0.3),
+            "input": normal(len(frequency) + len(others), 3 * hidden, scale=0.3),
             "gates": normal(hidden, 2 * hidden, scale=hidden ** -0.5),
             "state": normal(hidden, hidden, scale=hidden ** -0.5),
-            "class": normal(hidden, classes + 1, scale=0.05),
+            "class": normal(hidden, len(share), scale=0.05),
             "class_bias": np.log(share / share.sum()).astype(np.float32),
             "word": normal(classes, hidden, width, scale=0.05),
             "word_bias": np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32),
@@ -55,9 +61,13 @@ class ClassFactoredGru:
         candidate = np.tanh(x[:, 2 * h:] + (reset * state) @ w["state"])
         return candidate + update * (state - candidate), update, reset, candidate
 
+    def _class(self, words: np.ndarray) -> np.ndarray:
+        size = self.classes * self.width
+        return np.where(words < size, words // self.width, words - size + self.classes)
+
     def _by_class(self, words: np.ndarray):
         """(class, places) of the words of each class in ``words``, those outside left out."""
-        kinds = np.minimum(words // self.width, self.classes)
+        kinds = self._class(words)
         order = np.argsort(kinds, kind="stable")
         ends = np.searchsorted(kinds[order], np.arange(self.classes + 1))
         for k in range(self.classes):
@@ -65,39 +75,39 @@ class ClassFactoredGru:
                 yield k, order[ends[k]: ends[k + 1]]
 
     def log_likelihood(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each word after its state; of the last class, for words outside."""
+        """Natural log-probability of each word after its state; for words outside, of their kind."""
         w = self.weights
-        kinds = np.minimum(words // self.width, self.classes)
-        out = _log_softmax(states @ w["class"] + w["class_bias"])[np.arange(len(words)), kinds]
+        scores = states @ w["class"] + w["class_bias"]
+        out = scores[np.arange(len(words)), self._class(words)] - _log_sum(scores)
         for k, at in self._by_class(words):
-            within = _log_softmax(states[at] @ w["word"][k] + w["word_bias"][k])
-            out[at] += within[np.arange(len(at)), words[at] - k * self.width]
+            scores = states[at] @ w["word"][k] + w["word_bias"][k]
+            out[at] += scores[np.arange(len(at)), words[at] - k * self.width] - _log_sum(scores)
         return out
 
-    def train_window(self, given: np.ndarray, words: np.ndarray, fresh: np.ndarray, state: np.ndarray,
+    def train_window(self, words: np.ndarray, fresh: np.ndarray, state: np.ndarray,
                      rate: float) -> np.ndarray:
         """One update on a window; arrays are (steps, texts), ``fresh`` clears the state before a step."""
         h, w = self.hidden, self.weights
-        steps, texts = given.shape
+        steps, texts = words.shape
         kept = []
         states = np.empty((steps, texts, h), dtype=np.float32)
         for t in range(steps):
             state = state * (1 - fresh[t])[:, None]
             # The state predicts the word, then takes it in.
             states[t] = state
-            after, *gates = self.step(given[t], state)
+            after, *gates = self.step(words[t], state)
             kept.append((state, *gates))
             state = after
         flat, target = states.reshape(-1, h), words.reshape(-1)
         n = len(target)
         grads = {k: np.zeros_like(v) for k, v in w.items()}
 
-        error = np.exp(_log_softmax(flat @ w["class"] + w["class_bias"]))
-        error[np.arange(n), np.minimum(target // self.width, self.classes)] -= 1
+        error = _softmax(flat @ w["class"] + w["class_bias"])
+        error[np.arange(n), self._class(target)] -= 1
         grads["class"], grads["class_bias"] = flat.T @ error, error.sum(axis=0)
         back = error @ w["class"].T
         for k, at in self._by_class(target):
-            error = np.exp(_log_softmax(flat[at] @ w["word"][k] + w["word_bias"][k]))
+            error = _softmax(flat[at] @ w["word"][k] + w["word_bias"][k])
             error[np.arange(len(at)), target[at] - k * self.width] -= 1
             grads["word"][k], grads["word_bias"][k] = flat[at].T @ error, error.sum(axis=0)
             back[at] += error @ w["word"][k].T
@@ -116,7 +126,7 @@ class ClassFactoredGru:
             into[t, :, : 2 * h], into[t, :, 2 * h:] = d_gates, d_candidate
             later = later * update + through * reset + d_gates @ w["gates"].T + back[t]
             later *= (1 - fresh[t])[:, None]
-        np.add.at(grads["input"], given.reshape(-1), into.reshape(-1, 3 * h))
+        np.add.at(grads["input"], target, into.reshape(-1, 3 * h))
 
         for k, g in grads.items():
             g /= texts
@@ -125,45 +135,41 @@ class ClassFactoredGru:
             w[k] -= rate * g / np.sqrt(self.squares[k])
         return state
 
-    def train(self, given: np.ndarray, words: np.ndarray, ends: np.ndarray, texts: int = 48, steps: int = 24,
-              rounds: int = 2, rate: float = 0.08) -> None:
+    def train(self, words: np.ndarray, ends: np.ndarray, texts: int = 48, steps: int = 24,
+              rounds: int = 1, rate: float = 0.2) -> None:
         """Fit on one long run of words; ``ends`` marks the last word of each text."""
         length = len(words) // texts
         if not length:
             texts, length = 1, len(words)
         cut = lambda x: x[: texts * length].reshape(texts, length).T
         fresh = np.append(True, ends[:-1]).astype(np.float32)
-        given, words, fresh = cut(given), cut(words), cut(fresh)
+        words, fresh = cut(words), cut(fresh)
         for _ in range(rounds):
             state = np.zeros((texts, self.hidden), dtype=np.float32)
             for at in range(0, length, steps):
                 here = slice(at, at + steps)
-                state = self.train_window(given[here], words[here], fresh[here], state, rate)
+                state = self.train_window(words[here], fresh[here], state, rate)
 
-    def score_texts(self, given: list[np.ndarray], words: list[np.ndarray], together: int = 512,
-                    steps: int = 32) -> np.ndarray:
+    def score_texts(self, words: list[np.ndarray], together: int = 512, steps: int = 32) -> np.ndarray:
         """Natural log-likelihood of every text, the state carried from its start to its end."""
         out = np.zeros(len(words))
-        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
+        order = np.argsort([-len(w) for w in words], kind="stable")
         for first in range(0, len(order), together):
             some = order[first: first + together]
             sizes = np.array([len(words[i]) for i in some])
             state = np.zeros((len(some), self.hidden), dtype=np.float32)
-            for at in range(0, int(sizes.max(initial=0)), steps):
-                running = int(np.count_nonzero(sizes > at))
-                window = np.zeros((2, steps, running), dtype=np.int64)
-                for j, i in enumerate(some[:running]):
-                    part = given[i][at: at + steps]
-                    window[0, : len(part), j] = part
-                    window[1, : len(part), j] = words[i][at: at + steps]
-                states, targets, owners = [], [], []
+            for at in range(0, int(sizes[0]), steps):
+                parts = [words[i][at: at + steps] for i in some[: np.count_nonzero(sizes > at)]]
+                window = np.zeros((len(parts), steps), dtype=np.int64)
+                for row, part in zip(window, parts):
+                    row[: len(part)] = part
+                states, targets, running = [], [], []
                 for t in range(min(steps, int(sizes[0]) - at)):
-                    n = int(np.count_nonzero(sizes[:running] > at + t))
+                    n = int(np.count_nonzero(sizes > at + t))
                     states.append(state[:n])
-                    targets.append(window[1, t, :n])
-                    owners.append(np.arange(n))
-                    state = self.step(window[0, t, :n], state[:n])[0]
+                    targets.append(window[:n, t])
+                    running.append(np.arange(n))
+                    state = self.step(window[:n, t], state[:n])[0]
                 found = self.log_likelihood(np.concatenate(states), np.concatenate(targets))
-                sums = np.bincount(np.concatenate(owners), weights=found, minlength=running)
-                out[some[:running]] += sums[:running]
+                out[some[: len(parts)]] += np.bincount(np.concatenate(running), weights=found, minlength=len(parts))
         return out

@@ -10,7 +10,7 @@ import numpy as np
 
 # 0 ends a word, then letters, one symbol for digits, four marks, other ASCII, the
 # lead byte of Latin letters, other lead bytes, and pairs of continuation bytes.
-SYMBOL = np.full(256, 32, dtype=np.int64)
+SYMBOL = np.full(256, 32, dtype=np.int32)
 SYMBOL[97:123] = SYMBOL[65:91] = np.arange(1, 27)
 SYMBOL[48:58] = 27
 SYMBOL[[46, 44, 33, 124]] = [28, 29, 30, 31]
@@ -28,7 +28,7 @@ BYTE_SHARE = -np.log(_choices)
 
 def contexts(data: np.ndarray) -> np.ndarray:
     """The three-symbol code at every byte of ``data`` and after its last."""
-    symbols = np.zeros(len(data) + 3, dtype=np.int64)
+    symbols = np.zeros(len(data) + 3, dtype=np.int32)
     symbols[2:-1] = SYMBOL[data]
     one = symbols[1:-1]
     two = np.where(one == 0, 0, symbols[:-2])
