@@ -16,7 +16,7 @@ from collections.abc import Callable
 import regex
 from tokenizers import Tokenizer
 
-MEMORY = 500_000
+MEMORY = 700_000
 LONGEST_KEPT = 64
 
 WHITE = r"\t-\r \x85\xa0  -     　"
@@ -75,13 +75,15 @@ class WordBpe:
         self.word_counts: dict[str, int] = {}
         self.chunk_ids: dict[str, bytes] = {}
         self.word_ids: dict[str, bytes] = {}
-        self.library: Tokenizer | None = None
+        self.model = None
 
     def words(self, text: str) -> list[str]:
         """The words that are merged separately, in order."""
-        composed = unicodedata.normalize("NFC", text)
-        # Capital sigma becomes a plain small one even at the end of a word.
-        return SPLIT.findall(composed.replace("Σ", "σ").lower())
+        if not text.isascii():
+            # Capital sigma becomes a plain small one even at the end of a word.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        text = text.lower()
+        return [text] if text.isalpha() else SPLIT.findall(text)
 
     def count(self, text: str) -> int:
         """Number of tokens of ``text``; a special string inside it is one token."""
@@ -100,23 +102,33 @@ class WordBpe:
     def _chunk_count(self, chunk: str) -> int:
         pieces = self._pieces(chunk)
         return len(pieces) // 2 + sum(
-            sum(_looked_up(self.words(p), self.word_counts, self._merged)) for p in pieces[::2])
+            _remembered(w, self.word_counts, self._merged) for p in pieces[::2] for w in self.words(p))
 
     def _chunk_ids(self, chunk: str) -> bytes:
         return b"".join(
             self.special[p].to_bytes(4, "little") if k % 2
-            else b"".join(_looked_up(self.words(p), self.word_ids, self._library_ids))
+            else b"".join([_remembered(w, self.word_ids, self._library_ids) for w in self.words(p)])
             for k, p in enumerate(self._pieces(chunk)))
 
     def _merged(self, word: str) -> int:
         return merged_length(word, self.ranks, self.symbols)
 
     def _library_ids(self, word: str) -> bytes:
-        if self.library is None:
-            self.library = Tokenizer.from_str(self.definition)
-            self.library.no_padding()
-            self.library.no_truncation()
-        return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        if self.model is None:
+            self.model = Tokenizer.from_str(self.definition).model
+        symbols = word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode("utf-8")])
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+
+
+def _remembered(key: str, known: dict, find: Callable):
+    found = known.get(key)
+    if found is None:
+        found = find(key)
+        if len(key) <= LONGEST_KEPT:
+            if len(known) > MEMORY:
+                known.clear()
+            known[key] = found
+    return found
 
 
 def _looked_up(keys: list[str], known: dict, find: Callable) -> list:
