@@ -2,7 +2,7 @@
 
 Handles ``tokenizers`` files whose text is composed, lower-cased and split into
 words before merging, with a word end on the last symbol.  Words are looked up
-once per Python worker; the memory is emptied when it grows past ``MEMORY``.
+once per Python worker; each memory is emptied when it is full.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from collections.abc import Callable
 import regex
 from tokenizers import Tokenizer
 
-MEMORY = 700_000
+CHUNKS_KEPT = 400_000
+WORDS_KEPT = 100_000
 LONGEST_KEPT = 64
 
 WHITE = r"\t-\r \x85\xa0  -     　"
@@ -125,7 +126,7 @@ def _remembered(key: str, known: dict, find: Callable):
     if found is None:
         found = find(key)
         if len(key) <= LONGEST_KEPT:
-            if len(known) > MEMORY:
+            if len(known) > WORDS_KEPT:
                 known.clear()
             known[key] = found
     return found
@@ -136,7 +137,7 @@ def _looked_up(keys: list[str], known: dict, find: Callable) -> list:
     new = set(keys).difference(known)
     if not new:
         return list(map(known.__getitem__, keys))
-    if len(known) > MEMORY:
+    if len(known) > CHUNKS_KEPT:
         known.clear()
         new = set(keys)
     known.update([(k, find(k)) for k in new])
