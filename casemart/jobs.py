@@ -6,10 +6,9 @@ merges into an existing warehouse, the dimension contents an earlier load
 left (``dw_localidade``, ``dw_perfil``, ``dw_comorbidade``).
 
 Questions about the star schema run against a warehouse loaded from that
-folder's raw rows.  It is loaded once per input version (a fingerprint of the
-input files' paths, sizes and modification times) under the shared folder
-``spark.checkpoint.dir`` and reused afterwards, as a dashboard reuses its
-warehouse.  Jobs that load or write (``load_warehouse``, ``reload_warehouse``
+folder's raw rows.  It is loaded once per application and input version (a
+fingerprint of the input files' paths, sizes and modification times) under the
+shared folder ``spark.checkpoint.dir``, as a dashboard reuses its warehouse.  Jobs that load or write (``load_warehouse``, ``reload_warehouse``
 ...) always use a fresh warehouse of their own and return what they wrote,
 read back.
 """
@@ -22,10 +21,12 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.operators.lookups import maybe_broadcast
 from casemart.operators.ordering import first_rows
 from casemart.plans import audits, estimates, flat, model, reports, star
 from casemart.plans.integrity import check_integrity as _check_integrity
-from casemart.plans.load import LoadResult, load_warehouse as _load
+from casemart.plans.dimensions import merge_dimension
+from casemart.plans.load import load_warehouse as _load
 from casemart.plans.staging import stage_notifications as _stage
 from casemart.session import checkpoint_root, scratch_path
 from casemart.sources import fs
@@ -70,26 +71,14 @@ _LOADED: dict[str, tuple[Warehouse, Snapshot]] = {}
 _LOCK = threading.Lock()
 
 
-def _cached_load(spark: SparkSession, key_paths: list[str], kind: str, run) -> tuple[Warehouse, Snapshot]:
-    key = f"{kind}-{_fingerprint(spark, key_paths)}"
-    # The memo holds session objects, so it is kept per running application.
-    memo_key = f"{spark.sparkContext.applicationId}/{key}"
-    with _LOCK:
-        if memo_key in _LOADED:
-            return _LOADED[memo_key]
-        wh = Warehouse(spark, f"{checkpoint_root(spark)}/casemart/warehouses/{key}")
-        snap = wh.snapshot()
-        if not (snap.has(FACT) and snap.tables[FACT]):
-            snap = run(wh).snapshot
-        _LOADED[memo_key] = (wh, snap)
-        return wh, snap
-
-
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Snapshot]:
     """The warehouse loaded from the raw rows of ``source_dir`` (loaded on first use)."""
-    raw_path = table_path(source_dir, RAW)
-    return _cached_load(spark, [raw_path], "fresh",
-                        lambda wh: _load(spark, raw_rows(spark, source_dir), wh))
+    key = f"{spark.sparkContext.applicationId}/{_fingerprint(spark, [table_path(source_dir, RAW)])}"
+    with _LOCK:
+        if key not in _LOADED:
+            wh = fresh_warehouse(spark, "questions")
+            _LOADED[key] = (wh, _load(spark, raw_rows(spark, source_dir), wh).snapshot)
+        return _LOADED[key]
 
 
 def star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -97,28 +86,21 @@ def star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return wh.tables(snap)
 
 
-def seed_dimensions(spark: SparkSession, wh: Warehouse, source_dir: str) -> Snapshot:
-    """Publish the dimension contents an earlier load left as the warehouse's starting state."""
+def seed_dimensions(spark: SparkSession, wh: Warehouse, source_dir: str,
+                    dimensions: tuple[str, ...] = tuple(EXISTING_DIMENSIONS)) -> Snapshot:
+    """Publish the dimension contents an earlier load left as the warehouse's starting state.
+
+    They replace what the warehouse holds, so that a second call changes nothing.
+    """
     base = wh.create_tables()
     snap = base
-    for dim, name in EXISTING_DIMENSIONS.items():
+    for dim in dimensions:
         cols = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in SCHEMAS[dim].fields]
-        df = read_table(spark, source_dir, name).selectExpr(*cols)
-        snap = snap.append(dim, wh.write_segment(dim, df))
+        df = read_table(spark, source_dir, EXISTING_DIMENSIONS[dim]).selectExpr(*cols)
+        snap = snap.replace(dim, wh.write_segment(dim, df))
     return wh.publish(snap, base)
 
 
-def merged_warehouse(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Snapshot]:
-    """A warehouse that started from the earlier dimensions and then loaded the raw rows."""
-    paths = [table_path(source_dir, n) for n in [RAW, *EXISTING_DIMENSIONS.values()]]
-
-    def run(wh: Warehouse) -> LoadResult:
-        seed_dimensions(spark, wh, source_dir)
-        return _load(spark, raw_rows(spark, source_dir), wh)
-
-    return _cached_load(spark, paths, "merged", run)
-
-
 def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     """A new, empty warehouse location under the shared folder."""
     return Warehouse(spark, scratch_path(spark, "runs", name))
@@ -134,19 +116,28 @@ def stage_notifications(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(STAGING, snap)
 
 
+def _build_dimension(spark: SparkSession, source_dir: str, dim: str, seeded: bool) -> DataFrame:
+    """Stage the raw rows and merge their members into one dimension, new or left by an earlier load."""
+    wh = fresh_warehouse(spark, dim)
+    base = seed_dimensions(spark, wh, source_dir, (dim,)) if seeded else wh.create_tables()
+    segment = wh.write_segment(STAGING, _stage(raw_rows(spark, source_dir)))
+    merge = merge_dimension(dim, wh.read(dim, base), staged=wh.read_segments(STAGING, [segment]))
+    snap = base.replace(STAGING, segment)
+    if merge.count:
+        snap = snap.append(dim, wh.write_segment(dim, merge.rows))
+    return wh.read(dim, wh.publish(snap, base))
+
+
 def build_location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh, snap = loaded_warehouse(spark, source_dir)
-    return wh.read(DIM_LOCATION, snap)
+    return _build_dimension(spark, source_dir, DIM_LOCATION, seeded=False)
 
 
 def build_comorbidity_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh, snap = loaded_warehouse(spark, source_dir)
-    return wh.read(DIM_COMORBIDITY, snap)
+    return _build_dimension(spark, source_dir, DIM_COMORBIDITY, seeded=False)
 
 
 def build_profile_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh, snap = loaded_warehouse(spark, source_dir)
-    return wh.read(DIM_PROFILE, snap)
+    return _build_dimension(spark, source_dir, DIM_PROFILE, seeded=False)
 
 
 def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,8 +146,8 @@ def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh, snap = loaded_warehouse(spark, source_dir)
-    return wh.read(FACT, snap)
+    """The fact of a load of its own, with the dimensions it needs."""
+    return _load(spark, raw_rows(spark, source_dir), fresh_warehouse(spark, "fact")).fact()
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,30 +173,30 @@ def check_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh, snap = merged_warehouse(spark, source_dir)
-    return wh.read(DIM_LOCATION, snap)
+    return _build_dimension(spark, source_dir, DIM_LOCATION, seeded=True)
 
 
 def merge_profile_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh, snap = merged_warehouse(spark, source_dir)
-    return wh.read(DIM_PROFILE, snap)
+    return _build_dimension(spark, source_dir, DIM_PROFILE, seeded=True)
 
 
 def merge_comorbidity_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh, snap = merged_warehouse(spark, source_dir)
-    return wh.read(DIM_COMORBIDITY, snap)
+    return _build_dimension(spark, source_dir, DIM_COMORBIDITY, seeded=True)
 
 
 def load_fact_existing_dims(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh, snap = merged_warehouse(spark, source_dir)
-    return wh.read(FACT, snap)
+    """A new fact over the dimensions an earlier load left, merged with the raw rows' members first."""
+    wh = fresh_warehouse(spark, "existing")
+    seed_dimensions(spark, wh, source_dir)
+    return _load(spark, raw_rows(spark, source_dir), wh).fact()
 
 
 def two_batch_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the first half of the delivered files, then everything; the location dimension after both."""
     raw = raw_rows(spark, source_dir)
     batches = audits.line_batches(read_table(spark, source_dir, MANIFEST))
-    first = raw.join(F.broadcast(batches.where(F.col("lote") == 1).select("arquivo")), "arquivo", "left_semi")
+    early = batches.where(F.col("lote") == 1).select("arquivo")
+    first = raw.join(maybe_broadcast(early, early.count()), "arquivo", "left_semi")
     wh = fresh_warehouse(spark, "two-batch")
     _load(spark, first, wh)
     result = _load(spark, raw, wh)
@@ -277,6 +268,10 @@ def flat_death_pyramid(spark: SparkSession, source_dir: str, year: int | None =
     return flat.flat_death_pyramid(flat_rows(spark, source_dir), year)
 
 
+def flat_death_pyramid_mirrored(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    return flat.flat_death_pyramid_mirrored(flat_rows(spark, source_dir), year)
+
+
 def flat_comorbidities(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     return flat.flat_comorbidities(flat_rows(spark, source_dir), year)
 

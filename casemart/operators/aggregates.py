@@ -72,3 +72,11 @@ def complete_labels(df: DataFrame, label_col: str, labels: Sequence[str], fill_c
         F.col(position_col), F.col(label_col),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in fill_cols],
     ).orderBy(position_col)
+
+
+def mirrored(pyramid: DataFrame) -> DataFrame:
+    """A pyramid with male counts negated for the left side, and their absolute value as a label."""
+    return pyramid.select(
+        "posicao", "faixa_etaria", (-F.col("M")).cast("long").alias("M"), "F",
+        F.abs(F.col("M")).cast("long").alias("rotulo_M"),
+    ).orderBy("posicao")

@@ -12,14 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Above this many new members the keys are numbered by a range-partitioned
-# plan instead of a single ordered window.
-SINGLE_TASK_NUMBERING_LIMIT = 1_000_000
+from casemart.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -41,43 +37,27 @@ def dimension_state(dim: DataFrame, key: str, unknown_key: int = -1) -> Dimensio
     return DimensionState(int(row["max_key"] or 0), bool(row["unknown"]), int(row["rows"]))
 
 
-def number_rows(
-    df: DataFrame,
-    key: str,
-    order_by: Sequence[str],
-    start_after: int,
-    rows: int,
-    single_task_limit: int = SINGLE_TASK_NUMBERING_LIMIT,
-    partitions: int | None = None,
-) -> DataFrame:
+def number_rows(df: DataFrame, key: str, order_by: Sequence[str], start_after: int,
+                partitions: int | None = None) -> DataFrame:
     """Add ``key`` = start_after + 1, 2, ... in ascending order of ``order_by`` (code point).
 
-    ``rows`` is the known size of ``df``.  Up to ``single_task_limit`` rows are
-    numbered by one ordered window; beyond it the rows are range-partitioned,
-    numbered within each range and shifted by the sizes of the ranges before,
-    so no task holds more than its range.
+    The rows are range-partitioned and sorted once, and that result is written
+    to the checkpoint folder.  The sizes of the ranges and the place of every
+    row in its range both come from it, so no key repeats or is left out.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     order = [F.col(c).asc() for c in order_by]
-    if rows <= single_task_limit:
-        numbered = F.row_number().over(Window.orderBy(*order))
-        return df.withColumn(key, (F.lit(start_after) + numbered).cast("int"))
-    n = partitions or max(1, rows // max(1, single_task_limit // 4))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_range", "_offset")
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # The id holds the partition above bit 33 and the row's place in it below.
+    placed = ranges.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumns({"_range": F.shiftright("_id", 33), "_place": F.col("_id") % (1 << 33)})
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
     return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(key, (F.lit(start_after) + F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_range", "_local", "_offset")
+        placed.join(F.broadcast(offsets), "_range")
+        .withColumn(key, (F.lit(start_after + 1) + F.col("_before") + F.col("_place")).cast("int"))
+        .drop("_id", "_range", "_place", "_before")
     )
 
 
@@ -101,27 +81,20 @@ def members_to_append(
     key: str,
     natural_key: Sequence[str],
     unknown_values: dict[str, str],
-    single_task_limit: int = SINGLE_TASK_NUMBERING_LIMIT,
-) -> tuple[DataFrame, int, int, DataFrame]:
-    """Rows an insert-only merge appends to ``existing``, how many, the size after the merge.
+) -> tuple[DataFrame, int, int]:
+    """Rows an insert-only merge appends to ``existing``, how many, and the size after the merge.
 
     The unknown member comes first when absent (so a candidate equal to its
     natural key is not added again); new members get keys after the current
-    maximum, at least 1, in code-point order of the natural key.  The last
-    item is the persisted set of new natural keys, which the caller
-    unpersists once the rows are written.
+    maximum, at least 1, in code-point order of the natural key.
     """
     state = dimension_state(existing, key)
     unknown = unknown_row(existing, key, unknown_values)
     seeded = existing if state.has_unknown else existing.unionByName(unknown)
-    # New members are counted (to pick a numbering plan and to skip empty
-    # appends) and then numbered, so they are kept rather than recomputed.
-    fresh = new_members(candidates, seeded, natural_key).persist(StorageLevel.MEMORY_AND_DISK)
-    n_new = int(fresh.count())
-    numbered = number_rows(fresh, key, natural_key, max(state.max_key, 0), n_new, single_task_limit)
-    cols = [f.name for f in existing.schema.fields]
-    out = numbered.select(*cols)
+    numbered = number_rows(new_members(candidates, seeded, natural_key), key, natural_key, max(state.max_key, 0))
+    added = int(numbered.count())
+    out = numbered.select(*[f.name for f in existing.schema.fields])
     if not state.has_unknown:
         out = unknown.unionByName(out)
-    added = n_new + (0 if state.has_unknown else 1)
-    return out, added, state.rows + added, fresh
+        added += 1
+    return out, added, state.rows + added

@@ -16,37 +16,47 @@ from casemart.operators.lookups import maybe_broadcast
 from casemart.session import ensure_checkpoint_dir
 from casemart.vocabulary import FILE_COL, LINE_COL, RECEIVED_COL
 
-ORDER = (RECEIVED_COL, FILE_COL, LINE_COL)
+DELIVERY_ORDER = (RECEIVED_COL, FILE_COL, LINE_COL)
+FILE_ORDER = ("_path", "_block", "_line")
 
 
-def _file_offsets(df: DataFrame) -> DataFrame:
-    """Per delivered file: its row count and the rows of all files before it."""
-    files = df.groupBy(RECEIVED_COL, FILE_COL).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(RECEIVED_COL, FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
-    return files.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+def _in_order(df: DataFrame) -> tuple[DataFrame, tuple[str, str, str]]:
+    """``df`` and the columns that order it: two that name a part of it, one within the part.
+
+    Rows without delivery columns, as read from delimited files, follow the
+    files' own order: path, then block of the file, then line of the block.
+    """
+    if set(DELIVERY_ORDER) <= set(df.columns):
+        return df, DELIVERY_ORDER
+    return df.select("*", F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_line")), FILE_ORDER
 
 
 def first_rows(df: DataFrame, n: int, with_position: bool = False) -> DataFrame:
-    """The first ``n`` rows of ``df`` in delivery order (all rows when fewer).
+    """The first ``n`` rows of ``df`` in delivery order, or in that of its files (all rows when fewer).
 
     Repeated lines are separate rows and both count.  With ``with_position``
     a ``posicao`` column numbers the rows 1, 2, ... in that order.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    # Files that start before the cut: at most n of them, one row each.
-    offsets = _file_offsets(df).where(F.col("_before") < n).checkpoint(eager=True)
-    whole = offsets.where(F.col("_before") + F.col("_rows") <= n).select(RECEIVED_COL, FILE_COL, "_before")
-    n_whole = int(whole.count())
+    columns = df.columns
+    df, (major, minor, line) = _in_order(df)
+    part = [major, minor]
+    counts = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    # Parts that start before the cut: at most n of them, one row each.
+    offsets = offsets.where(F.col("_before") < n).checkpoint(eager=True)
+    whole = offsets.where(F.col("_before") + F.col("_rows") <= n).select(*part, "_before")
     cut = offsets.where(F.col("_before") + F.col("_rows") > n).first()
-    parts = [df.join(maybe_broadcast(whole, n_whole), [RECEIVED_COL, FILE_COL], "inner")]
+    out = df.join(maybe_broadcast(whole, int(whole.count())), part, "inner")
     if cut is not None:
-        rows = df.where((F.col(RECEIVED_COL) == F.lit(cut[RECEIVED_COL])) & (F.col(FILE_COL) == F.lit(cut[FILE_COL])))
-        head = rows.orderBy(F.col(LINE_COL).asc()).limit(n - int(cut["_before"]))
-        parts.append(head.withColumn("_before", F.lit(int(cut["_before"])).cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        rows = df.where((F.col(major) == F.lit(cut[major])) & (F.col(minor) == F.lit(cut[minor])))
+        head = rows.orderBy(F.col(line).asc()).limit(n - int(cut["_before"]))
+        out = out.unionByName(head.withColumn("_before", F.lit(int(cut["_before"])).cast("long")))
     if with_position:
-        within = Window.partitionBy(RECEIVED_COL, FILE_COL).orderBy(F.col(LINE_COL).asc())
+        within = Window.partitionBy(*part).orderBy(F.col(line).asc())
         out = out.withColumn("posicao", (F.col("_before") + F.row_number().over(within)).cast("long"))
-    return out.drop("_before")
+        columns = [*columns, "posicao"]
+    return out.select(*columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.ages import decimal_value, lenient_band_of
-from casemart.operators.dimensions import SINGLE_TASK_NUMBERING_LIMIT, members_to_append
+from casemart.operators.dimensions import members_to_append
 from casemart.sources.warehouse import KEYS
 from casemart.vocabulary import (
     AGE_COL,
@@ -103,24 +103,14 @@ class Merge:
     rows: DataFrame
     count: int
     size: int
-    _kept: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the cached new members once ``rows`` has been written."""
-        if self._kept is not None:
-            self._kept.unpersist()
 
 
 def merge_dimension(table: str, existing: DataFrame, *, staged: DataFrame | None = None,
-                    candidates: DataFrame | None = None,
-                    single_task_limit: int = SINGLE_TASK_NUMBERING_LIMIT) -> Merge:
+                    candidates: DataFrame | None = None) -> Merge:
     """Members of ``table`` that the staged rows add to ``existing`` (insert-only).
 
     Pass either the staged rows or the output of :func:`dimension_candidates`.
     """
     key, natural = KEYS[table]
     cands = candidates_of(table, candidates) if candidates is not None else CANDIDATES[table](staged)
-    rows, count, size, kept = members_to_append(
-        cands, existing, key, natural, UNKNOWN_MEMBERS[table], single_task_limit
-    )
-    return Merge(table, rows, count, size, kept)
+    return Merge(table, *members_to_append(cands, existing, key, natural, UNKNOWN_MEMBERS[table]))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from casemart.functions.ages import flat_age, flat_band_of
 from casemart.functions.dates import parse_flat_date, year_month
 from casemart.functions.text import equals_flag, null_missing_tokens
-from casemart.operators.aggregates import complete_labels, count_matches, grouped_totals, top_k, totals, unpivot_row
+from casemart.operators.aggregates import (
+    complete_labels, count_matches, grouped_totals, mirrored, top_k, totals, unpivot_row,
+)
 from casemart.sources.raw import SchemaError, column_map
 from casemart.vocabulary import (
     AGE_BAND_LABELS,
@@ -141,6 +143,11 @@ def flat_death_pyramid(flat: DataFrame, year: int | None = None) -> DataFrame:
     return complete_labels(counts, "faixa_etaria", AGE_BAND_LABELS, ["M", "F"])
 
 
+def flat_death_pyramid_mirrored(flat: DataFrame, year: int | None = None) -> DataFrame:
+    """The flat pyramid drawn to both sides of a middle line."""
+    return mirrored(flat_death_pyramid(flat, year))
+
+
 def comorbidity_counts(flat: DataFrame, year: int | None = None) -> DataFrame:
     """One row with, per present comorbidity column, the deaths whose value is exactly ``Sim``."""
     deaths = for_year(flat, year).where(F.col("flag_obito") == 1)
@@ -155,13 +162,8 @@ def flat_comorbidities(flat: DataFrame, year: int | None = None, k: int = 5) ->
     return top_k(rows.select("comorbidade", F.col("obitos").cast("long")), "obitos", k, ["comorbidade"])
 
 
-def take_first_rows_report(prefix: DataFrame) -> DataFrame:
-    """Position, line and file of rows numbered by :func:`casemart.operators.ordering.first_rows`."""
-    return prefix.select("posicao", LINE_COL, FILE_COL)
-
-
 __all__: Sequence[str] = (
     "flat_prepare", "flat_years", "flat_kpis", "flat_kpis_by_year", "flat_monthly",
-    "municipality_value_counts", "flat_top_municipalities", "flat_death_pyramid",
+    "municipality_value_counts", "flat_top_municipalities", "flat_death_pyramid", "flat_death_pyramid_mirrored",
     "flat_comorbidities", "comorbidity_counts", "for_year", "month_order",
 )

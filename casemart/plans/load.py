@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.operators.dimensions import SINGLE_TASK_NUMBERING_LIMIT
 from casemart.operators.lookups import BROADCAST_ROW_LIMIT
 from casemart.operators.ordering import first_rows
 from casemart.plans.calendar import missing_days
@@ -79,13 +78,12 @@ def load_warehouse(
     start: _dt.date = CALENDAR_START,
     end: _dt.date = CALENDAR_END,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    single_task_limit: int = SINGLE_TASK_NUMBERING_LIMIT,
     on_step: Callable[[str], None] | None = None,
 ) -> LoadResult:
     """Load ``raw`` notification rows into ``warehouse`` and publish the result.
 
-    ``row_cap`` keeps only the first rows in delivery order (all rows when
-    None).  ``on_step`` is called after each step with its name.  Raises
+    ``row_cap`` keeps only the first rows in delivery order, or in the order of
+    the file where the rows have no delivery columns (all rows when None).  ``on_step`` is called after each step with its name.  Raises
     :class:`~casemart.sources.raw.SchemaError` before writing anything when a
     used column is missing, and :class:`IntegrityError` (publishing nothing)
     when the written tables break a structural rule.
@@ -123,10 +121,8 @@ def load_warehouse(
         candidates.count()
 
         def merge_one(dim: str):
-            merge = merge_dimension(dim, wh.read(dim, base), candidates=candidates,
-                                    single_task_limit=single_task_limit)
+            merge = merge_dimension(dim, wh.read(dim, base), candidates=candidates)
             segment = wh.write_segment(dim, merge.rows) if merge.count else None
-            merge.release()
             return merge, segment
 
         with ThreadPoolExecutor(max_workers=3) as pool:

@@ -14,7 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.operators.aggregates import complete_labels, count_matches, grouped_totals, top_k, totals, unpivot_row
+from casemart.operators.aggregates import (
+    complete_labels, count_matches, grouped_totals, mirrored, top_k, totals, unpivot_row,
+)
 from casemart.operators.lookups import BROADCAST_ROW_LIMIT, maybe_broadcast
 from casemart.vocabulary import (
     AGE_BAND_LABELS,
@@ -160,11 +162,7 @@ def dw_death_pyramid(tables: Tables, year: int | None = None, **kw) -> DataFrame
 
 def dw_death_pyramid_mirrored(tables: Tables, year: int | None = None, **kw) -> DataFrame:
     """The pyramid with male counts negated for the left side, and their absolute value as a label."""
-    pyramid = dw_death_pyramid(tables, year, **kw)
-    return pyramid.select(
-        "posicao", "faixa_etaria", (-F.col("M")).cast("long").alias("M"), "F",
-        F.abs(F.col("M")).cast("long").alias("rotulo_M"),
-    ).orderBy("posicao")
+    return mirrored(dw_death_pyramid(tables, year, **kw))
 
 
 def dw_comorbidity_totals(tables: Tables, year: int | None = None, **kw) -> DataFrame:

@@ -62,6 +62,12 @@ def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(out, key=lambda f: f.path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order."""
+    fs, hpath = _fs(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(hpath) or [])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs(spark, path)
     stream = fs.open(hpath)

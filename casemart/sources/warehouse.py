@@ -165,10 +165,13 @@ class Warehouse:
         """Write ``df`` as a new segment of ``table`` (not yet visible) and return its path."""
         path = self.new_segment(table)
         cols = [f.name for f in SCHEMAS[table].fields]
-        writer = df.select(*cols).write.mode("errorifexists")
-        parts = PARTITION_COLUMNS.get(table)
+        out = df.select(*cols)
+        parts = PARTITION_COLUMNS.get(table, ())
         if parts:
-            writer = writer.partitionBy(*parts)
+            # Large partitions are split over tasks and small ones joined, so
+            # the number of files follows the data.
+            out = out.hint("rebalance", *parts)
+        writer = out.write.mode("errorifexists").partitionBy(*parts)
         writer.parquet(path)
         return path
 
@@ -197,14 +200,6 @@ class Warehouse:
         snap = snapshot if snapshot is not None else self.snapshot()
         return {t: self.read(t, snap) for t in TABLES if snap.has(t)}
 
-    def register_views(self, snapshot: Snapshot | None = None, prefix: str = "") -> list[str]:
-        """Register every table as a temporary view (for SQL), returning the view names."""
-        names = []
-        for name, df in self.tables(snapshot).items():
-            df.createOrReplaceTempView(prefix + name)
-            names.append(prefix + name)
-        return names
-
 
 def count_rows(df: DataFrame) -> int:
     """Row count of a (small) table; a single aggregate that Spark answers from file metadata."""

@@ -71,11 +71,11 @@ def start_monthly_counts(lines: DataFrame, out: str, checkpoint: str, available_
     month = F.format_string("%04d-%02d", (F.col("sk_data_notificacao") / 10000).cast("int"),
                             ((F.col("sk_data_notificacao") / 100) % 100).cast("int"))
     agg = keyed.groupBy(month.alias("ano_mes")).agg(F.count(F.lit(1)).alias("notificacoes"))
-    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
+    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now, output_mode="complete")
 
 
 def monthly_counts(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.latest(spark, out, MONTHLY_SCHEMA, ["ano_mes"]).orderBy("ano_mes")
+    return sinks.newest(spark, out, MONTHLY_SCHEMA).orderBy("ano_mes")
 
 
 # -- totals per year ----------------------------------------------------------
@@ -92,11 +92,11 @@ def start_kpis_by_year(lines: DataFrame, out: str, checkpoint: str, available_no
     agg = cleaned.groupBy("ano").agg(
         F.count(F.lit(1)).alias("notificacoes"), F.sum("c").cast("long").alias("confirmados"),
         F.sum("o").cast("long").alias("obitos"))
-    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
+    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now, output_mode="complete")
 
 
 def kpis_by_year(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.latest(spark, out, KPIS_SCHEMA, ["ano"]).orderBy("ano")
+    return sinks.newest(spark, out, KPIS_SCHEMA).orderBy("ano")
 
 
 # -- flat ranking of municipalities ------------------------------------------
@@ -219,7 +219,6 @@ def fact_loader(wh: Warehouse, out: str):
                 merge = merge_dimension(dim, wh.read(dim, base), candidates=candidates)
                 if merge.count:
                     snap = snap.append(dim, wh.write_segment(dim, merge.rows))
-                merge.release()
                 sizes[dim] = merge.size
             candidates.unpersist()
             lines = with_lookup_columns(staged).select(
@@ -239,7 +238,7 @@ def fact_loader(wh: Warehouse, out: str):
                               wh.read(DIM_PROFILE, snap), sizes[DIM_PROFILE],
                               wh.read(DIM_COMORBIDITY, snap), sizes[DIM_COMORBIDITY])
             segment = f"{wh.root}/{FACT}/{tag}{uuid.uuid4().hex}"
-            fact.write.mode("errorifexists").partitionBy("ano").parquet(segment)
+            fact.hint("rebalance", "ano").write.mode("errorifexists").partitionBy("ano").parquet(segment)
             wh.publish(snap.append(FACT, segment), base)
         finally:
             staged.unpersist()

@@ -3,8 +3,8 @@
 ``keyed_updates`` writes each micro-batch's updated aggregate rows to
 ``<out>/lote=<batch id>/tentativa=<attempt id>``.  A batch that is replayed
 after a failure writes a second attempt with the same rows (the source
-replays the same files for the same batch id), and readers use one attempt
-per batch; nothing is ever overwritten.
+replays the same files for the same batch id), and readers use one
+finished attempt per batch; nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -43,18 +43,35 @@ def start(stream: DataFrame, writer, checkpoint: str, name: str | None = None,
     return w.start()
 
 
-def one_attempt(df: DataFrame) -> DataFrame:
-    """Rows of one attempt per batch (all attempts of a batch hold the same rows)."""
-    first = df.groupBy("lote").agg(F.min("tentativa").alias("_first"))
-    return df.join(F.broadcast(first), "lote").where(F.col("tentativa") == F.col("_first")).drop("_first")
+def finished(spark: SparkSession, out: str) -> dict[int, str]:
+    """Folder of one finished attempt for each batch; all finished attempts of a batch hold the same rows.
 
+    A write that was cut short has no success marker and is never read.
+    """
+    found: dict[int, str] = {}
+    for path in fs.matching(spark, f"{out}/lote=*/tentativa=*/_SUCCESS"):
+        attempt = path.rsplit("/", 1)[0]
+        batch = int(attempt.rsplit("/", 2)[1].removeprefix("lote="))
+        found[batch] = min(attempt, found.get(batch, attempt))
+    return found
 
-def read_batches(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    """All rows written by :func:`batch_writer`, one attempt per batch, with ``lote``."""
+
+def _read(spark: SparkSession, out: str, schema: StructType, attempts: list[str]) -> DataFrame:
     full = StructType(list(schema.fields)).add("lote", "long").add("tentativa", "string")
-    if not fs.exists(spark, out):
+    if not attempts:
         return spark.createDataFrame([], full).drop("tentativa")
-    return one_attempt(spark.read.schema(full).parquet(out)).drop("tentativa")
+    return spark.read.schema(full).option("basePath", out).parquet(*attempts).drop("tentativa")
+
+
+def read_batches(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """All rows written by :func:`batch_writer`, one attempt per batch, with ``lote``."""
+    return _read(spark, out, schema, list(finished(spark, out).values()))
+
+
+def newest(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The rows of the last batch, for results that every batch writes whole."""
+    attempts = finished(spark, out)
+    return _read(spark, out, schema, [attempts[max(attempts)]] if attempts else []).drop("lote")
 
 
 def latest(spark: SparkSession, out: str, schema: StructType, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from casemart import jobs
 from casemart.plans.integrity import check_integrity
 from casemart.plans.load import STEPS, IntegrityError, load_warehouse
 from casemart.sources.raw import SchemaError, read_table
@@ -122,3 +123,24 @@ def test_broken_load_is_not_published(spark, raw, scratch, monkeypatch):
         load_warehouse(spark, raw, root)
     snap = Warehouse(spark, root).snapshot()
     assert Warehouse(spark, root).read(FACT, snap).count() == 0
+
+
+def test_fact_files_follow_the_data_not_the_tasks(spark, raw, scratch):
+    wh = Warehouse(spark, scratch("files"))
+    result = load_warehouse(spark, raw.repartition(40), wh)
+    years = result.fact().select("ano").distinct().count()
+    assert len(result.fact().inputFiles()) <= 2 * years
+
+
+def test_dimension_jobs_write_again_and_rerun_after_a_stop(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    first, second = (jobs.merge_location_dimension(spark, folder) for _ in range(2))
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert sorted(first.collect()) == sorted(second.collect())
+    assert first.select("municipio").distinct().count() == first.count()
+    # A run that stopped after seeding starts again in the same place.
+    wh = Warehouse(spark, scratch("seeded"))
+    jobs.seed_dimensions(spark, wh, folder)
+    jobs.seed_dimensions(spark, wh, folder)
+    merged = load_warehouse(spark, jobs.raw_rows(spark, folder), wh).table("dim_localidade")
+    assert sorted(merged.collect()) == sorted(first.collect())

@@ -6,9 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from casemart.operators.dedupe import drop_redelivered
 from casemart.operators.dimensions import members_to_append, number_rows
 from casemart.operators.ordering import first_rows
 from casemart.operators.sketches import approx_top_values
+from casemart.sources.raw import read_delimited
 
 
 def _deliveries(spark, seed=7):
@@ -33,30 +35,55 @@ def test_first_rows_matches_sorting(spark, n):
     assert [r["posicao"] for r in got] == list(range(1, len(expected) + 1))
 
 
-def test_numbering_paths_agree(spark):
-    names = [f"m{random.Random(3).randint(0, 10**6)}-{i}" for i in range(500)] + ["", "É", "Z", "a"]
+def test_keys_have_no_gaps_or_repeats_over_many_ranges(spark):
+    names = spark.range(400_000).select(F.concat(F.lit("m"), F.xxhash64("id").cast("string")).alias("municipio"))
+    numbered = number_rows(names, "sk", ["municipio"], 0, partitions=12)
+    row = numbered.agg(F.min("sk"), F.max("sk"), F.countDistinct("sk"), F.count("sk")).first()
+    assert tuple(row) == (1, 400_000, 400_000, 400_000)
+    ends = {r["sk"]: r["municipio"] for r in numbered.where("sk % 40000 = 1").collect()}
+    assert [ends[k] for k in sorted(ends)] == sorted(ends.values())
+
+
+def test_keys_follow_code_points(spark):
+    names = ["b", "", "É", "Z", "a", "ab"]
     df = spark.createDataFrame([(n,) for n in names], "municipio string")
-    single = {r["municipio"]: r["sk"] for r in number_rows(df, "sk", ["municipio"], 10, len(names)).collect()}
-    ranged = {r["municipio"]: r["sk"] for r in
-              number_rows(df, "sk", ["municipio"], 10, len(names), single_task_limit=50, partitions=7).collect()}
-    expected = {n: 11 + i for i, n in enumerate(sorted(names))}
-    assert single == expected
-    assert ranged == expected
+    got = {r["municipio"]: r["sk"] for r in number_rows(df, "sk", ["municipio"], 10).collect()}
+    assert got == {n: 11 + i for i, n in enumerate(sorted(names))}
+
+
+def test_first_lines_of_a_file_read_in_blocks(spark, tmp_path):
+    lines = [f"{i};{'x' * (i % 50)}" for i in range(5000)]
+    path = tmp_path / "lines.csv"
+    path.write_text("\n".join(["n;t", *lines]) + "\n", encoding="latin-1")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        df = read_delimited(spark, str(path))
+        assert df.rdd.getNumPartitions() > 5
+        got = [int(r["n"]) for r in first_rows(df, 1234, with_position=True).orderBy("posicao").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == list(range(1234))
+
+
+def test_redelivered_lines_are_dropped_without_sorting(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, "a", "x")], "linha long, arquivo string, t string")
+    out = drop_redelivered(df)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a", "x"), (2, "a", "x")]
+    assert "Sort" not in out._jdf.queryExecution().executedPlan().toString()
 
 
 def test_merge_adds_only_new_members_after_max_key(spark):
     existing = spark.createDataFrame([(-1, "DESCONHECIDO"), (3, "B"), (9, "D")], "sk_local int, municipio string")
     candidates = spark.createDataFrame([("A",), ("B",), ("C",), ("C",), ("DESCONHECIDO",)], "municipio string")
-    rows, added, size, kept = members_to_append(candidates, existing, "sk_local", ["municipio"],
+    rows, added, size = members_to_append(candidates, existing, "sk_local", ["municipio"],
                                                 {"municipio": "DESCONHECIDO"})
     assert sorted(tuple(r) for r in rows.collect()) == [(10, "A"), (11, "C")]
     assert (added, size) == (2, 5)
-    kept.unpersist()
     fresh = spark.createDataFrame([(5, "B")], "sk_local int, municipio string")
-    rows, added, size, kept = members_to_append(candidates, fresh, "sk_local", ["municipio"],
+    rows, added, size = members_to_append(candidates, fresh, "sk_local", ["municipio"],
                                                 {"municipio": "DESCONHECIDO"})
     assert sorted(tuple(r) for r in rows.collect()) == [(-1, "DESCONHECIDO"), (6, "A"), (7, "C")]
-    kept.unpersist()
 
 
 def test_approx_top_values_within_bounds(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casemart import jobs
 from casemart.sources.warehouse import Warehouse
 from casemart.streaming import jobs as stream
+from casemart.streaming import sinks
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,15 @@ def test_stream_load_matches_batch_load(spark, data_dir, deliveries, scratch):
     batch = jobs.star_tables(spark, os.path.join(data_dir, "sf0.001"))
     assert {r[0] for r in loc.collect()} >= {-1}
     assert loc.count() == batch["dim_localidade"].count()
+
+
+@pytest.mark.parametrize("cut_short, whole", [("a", "b"), ("b", "a")])
+def test_unfinished_attempts_are_not_read(spark, scratch, cut_short, whole):
+    out = scratch("attempts")
+    schema = stream.MONTHLY_SCHEMA
+    spark.createDataFrame([("2021-01", 3)], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/lote=0/tentativa={cut_short}")
+    full = [(f"2021-{m:02d}", m) for m in range(1, 11)]
+    spark.createDataFrame(full, schema).write.parquet(f"{out}/lote=0/tentativa={whole}")
+    assert rows(stream.monthly_counts(spark, out)) == full
+    assert rows(sinks.latest(spark, out, schema, ["ano_mes"])) == full
