@@ -30,6 +30,7 @@ CLASS_WORDS = 50
 FREQUENT_WORDS = 200_000
 TRAINING_TEXTS = 1_500
 TRAINING_WORDS = 400_000
+MOST_ROUNDS = 20
 SMOOTHING = 0.1
 DISCOUNT = 0.75
 
@@ -162,7 +163,9 @@ def fit(frequent: pd.DataFrame, by_last: np.ndarray, letter_counts: np.ndarray,
     if texts:
         read = [model.read(t).numbers for t in texts]
         ends = np.concatenate([np.arange(len(r)) == len(r) - 1 for r in read])
-        network.train(np.concatenate(read)[:TRAINING_WORDS], ends[:TRAINING_WORDS])
+        words = np.concatenate(read)[:TRAINING_WORDS]
+        # A small sample is gone through more often.
+        network.train(words, ends[:TRAINING_WORDS], rounds=min(MOST_ROUNDS, -(-TRAINING_WORDS // len(words))))
     return model
 
 
