@@ -20,6 +20,7 @@ WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_COPIES = 2
 SALTS = 64
+REPEATS_AT_ONCE = 65_536
 
 
 def word_count(text: Column) -> Column:
@@ -52,36 +53,41 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source") -> DataFrame:
-    """(row, id, source, size, source_size, target, copies, taken) of every row of ``docs``.
+    """(id, source, digest, size, source_size, target, copies, taken) of every row of ``docs``.
 
     ``size`` is the number of words, zero for null texts; ``taken`` is the
     words the mix takes, repeats counted, at most twice the size.  Repeated
     rows are sampled each on its own.  The result depends on the rows and the
-    seed only, so reruns agree.
+    seed only, not on how the rows are stored or dealt, so reruns agree.
     """
-    sized = saved(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        word_count(text_or_empty(text_col)).alias("size"),
-        F.xxhash64(text_or_empty(text_col)).alias("digest")), "sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    text = text_or_empty(text_col)
+    sized = saved(docs.groupBy(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text).alias("size"),
+        F.xxhash64(text).alias("digest")).agg(F.count(F.lit(1)).alias("rows")), "sizes")
+    targets = source_targets(sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size")))
 
     # Within a source the order is by size class, then salt, then size.  Each
     # of these parts is numbered on its own and starts where the last one ends.
     part = ["source", "class", "salt"]
     dealt = sized.withColumn("class", F.floor(F.log2(F.col("size") + 1) * 4)).withColumn(
-        "salt", F.pmod(F.xxhash64("id", "digest", F.monotonically_increasing_id()), F.lit(SALTS)))
-    parts = dealt.groupBy(*part).agg(F.count(F.lit(1)).alias("n"))
+        "salt", F.pmod(F.xxhash64("id", "digest"), F.lit(SALTS)))
+    parts = dealt.groupBy(*part).agg(F.sum("rows").alias("n"))
     before = Window.partitionBy("source").orderBy("class", "salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select(*part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     starts = starts.join(targets, starts["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    numbered = dealt.withColumn("place", F.row_number().over(
-        Window.partitionBy(*part).orderBy("size", "id", "digest")))
+    up_to = Window.partitionBy(*part).orderBy("size", "id", "digest").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = dealt.withColumn("end", F.sum("rows").over(up_to))
     keys = [numbered[k].eqNullSafe(starts[k]) for k in part]
     both = numbered.join(starts, keys[0] & keys[1] & keys[2]).drop(*[starts[k] for k in part])
 
+    # Repeated rows get a place each, in runs short enough for one array.
+    run = F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, F.lit(REPEATS_AT_ONCE).cast("long")))
+    each = F.explode(F.sequence(F.col("run") + 1, F.least(F.col("run") + REPEATS_AT_ONCE, F.col("rows"))))
+    both = both.withColumn("run", run).withColumn("repeat", each)
+
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / float(1 << 20)
-    last = F.col("before") + F.col("place")
+    last = F.col("before") + F.col("end") - F.col("rows") + F.col("repeat")
     crossed = F.floor(last * copies + offset) - F.floor((last - 1) * copies + offset)
     return both.withColumn("copies", F.least(crossed, F.lit(MOST_COPIES)).cast("long")).select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "digest", "size", "source_size", "target",

@@ -126,6 +126,11 @@ def test_mix_comes_near_its_targets(spark, odd, none):
     assert sorted(map(tuple, again)) == sorted((r["doc_id"], r["taken"]) for r in got)
     mixed = mixing.apply_mix(docs).groupBy("doc_id").count().collect()
     assert {r["doc_id"]: r["count"] for r in mixed} == {r["doc_id"]: r["copies"] for r in got if r["copies"]}
+    # Storing the rows in another order and in other parts changes nothing, also with repeated rows.
+    twice = docs.union(docs)
+    one, other = (mixing.mix(d).groupBy("doc_id", "copies").count() for d in (twice, twice.repartition(7, "text")))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
+    assert mixing.mix(twice).count() == 2 * len(got)
     assert mixing.mix(odd).count() == odd.count()
     assert mixing.mix(none).count() == 0
 
