@@ -11,7 +11,7 @@ ends the same way.
 Layout::
 
     <root>/_manifests/000000000001.json   one file per published snapshot
-    <root>/<table>/seg-<run id>/           Parquet segment (the fact is
+    <root>/<table>/seg=<run id>/           Parquet segment (the fact is
                                            partitioned by ``ano`` inside it)
 """
 
@@ -159,7 +159,7 @@ class Warehouse:
 
     # -- segments ----------------------------------------------------------
     def new_segment(self, table: str) -> str:
-        return f"{self.root}/{table}/seg-{uuid.uuid4().hex}"
+        return f"{self.root}/{table}/seg={uuid.uuid4().hex}"
 
     def write_segment(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new segment of ``table`` (not yet visible) and return its path."""
@@ -179,15 +179,10 @@ class Warehouse:
         schema = SCHEMAS[table]
         if not segments:
             return self.spark.createDataFrame([], schema)
-        if table not in PARTITION_COLUMNS or len(segments) == 1:
-            return self.spark.read.schema(schema).parquet(*segments)
-        # Each partitioned segment is its own partition root, so they are
-        # read one by one and concatenated.
-        parts = [self.spark.read.schema(schema).parquet(seg) for seg in segments]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        # The segments are partitions of one base path, so a single scan reads any number of them.
+        full = StructType(list(schema.fields)).add("seg", "string")
+        scan = self.spark.read.schema(full).option("basePath", f"{self.root}/{table}").parquet(*segments)
+        return scan.select(*schema.names)
 
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """Current rows of ``table`` in ``snapshot`` (default: the latest)."""

@@ -109,7 +109,8 @@ def start_municipality_counts(lines: DataFrame, out: str, checkpoint: str,
     town = null_missing_tokens(F.col(TOWN_COL))
     agg = lines.where(town.isNotNull()).groupBy(town.alias("municipio")).agg(
         F.count(F.lit(1)).alias("notificacoes"))
-    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
+    writer = sinks.keyed_writer(out, TOWN_COUNTS_SCHEMA, ["municipio"])
+    return sinks.start(agg, writer, checkpoint, available_now=available_now)
 
 
 def top_municipalities(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
@@ -126,7 +127,8 @@ def start_first_seen_municipalities(lines: DataFrame, out: str, checkpoint: str,
     staged = lines.select(clean_text(F.col(TOWN_COL)).alias("municipio"), F.col(RECEIVED_COL))
     agg = staged.where(F.col("municipio") != F.lit(UNKNOWN)).groupBy("municipio").agg(
         F.min(RECEIVED_COL).alias("primeiro_recebido_em"), F.count(F.lit(1)).alias("linhas"))
-    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
+    writer = sinks.keyed_writer(out, FIRST_SEEN_SCHEMA, ["municipio"])
+    return sinks.start(agg, writer, checkpoint, available_now=available_now)
 
 
 def first_seen_municipalities(spark: SparkSession, out: str) -> DataFrame:
@@ -142,11 +144,10 @@ def start_delivery_counts(lines: DataFrame, out: str, checkpoint: str,
     """Two queries per file: all lines, and distinct lines after streaming deduplication."""
     total = lines.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("linhas"))
     distinct = lines.dropDuplicates([FILE_COL, LINE_COL]).groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("linhas"))
-    return (
-        sinks.start(total, sinks.batch_writer(f"{out}/linhas"), f"{checkpoint}/linhas", available_now=available_now),
-        sinks.start(distinct, sinks.batch_writer(f"{out}/distintas"), f"{checkpoint}/distintas",
-                    available_now=available_now),
-    )
+    return tuple(
+        sinks.start(counts, sinks.keyed_writer(f"{out}/{name}", DELIVERY_SCHEMA, [FILE_COL]), f"{checkpoint}/{name}",
+                    available_now=available_now)
+        for name, counts in (("linhas", total), ("distintas", distinct)))
 
 
 def delivery_check(spark: SparkSession, out: str, manifest: DataFrame, manifest_rows: int) -> DataFrame:
@@ -169,6 +170,7 @@ def delivery_check(spark: SparkSession, out: str, manifest: DataFrame, manifest_
 # -- re-delivered lines -------------------------------------------------------
 def start_dedupe_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Each (arquivo, linha) once, whenever its copies arrive; exactly-once Parquet output."""
+    sinks.keep_state_on_disk(lines.sparkSession)
     first = canonical(lines, USED_COLS).dropDuplicates([FILE_COL, LINE_COL])
     w = (first.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .outputMode("append"))
@@ -207,7 +209,7 @@ def fact_loader(wh: Warehouse, out: str):
 
     def load(batch: DataFrame, batch_id: int) -> None:
         base = wh.snapshot()
-        tag = f"lote-{batch_id:012d}-"
+        tag = f"seg=lote-{batch_id:012d}-"
         if any(seg.rsplit("/", 1)[-1].startswith(tag) for seg in base.tables.get(FACT, ())):
             return
         staged = stage_notifications(batch).persist(StorageLevel.MEMORY_AND_DISK)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemart import jobs
-from casemart.sources.warehouse import Warehouse
+from casemart.sources.warehouse import SCHEMAS, Warehouse
 from casemart.streaming import jobs as stream
 from casemart.streaming import sinks
 
@@ -92,3 +92,29 @@ def test_unfinished_attempts_are_not_read(spark, scratch, cut_short, whole):
     spark.createDataFrame(full, schema).write.parquet(f"{out}/lote=0/tentativa={whole}")
     assert rows(stream.monthly_counts(spark, out)) == full
     assert rows(sinks.latest(spark, out, schema, ["ano_mes"])) == full
+
+
+def test_keyed_results_read_few_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
+    out, schema = scratch("folded"), stream.TOWN_COUNTS_SCHEMA
+    write = sinks.keyed_writer(out, schema, ["municipio"])
+    for batch in range(8):
+        # Town "b" is updated by the first batch only, "a" by all; a null name is a key too.
+        changed = [("a", batch + 1)] + ([("b", 7), (None, 5)] if batch == 0 else [])
+        write(spark.createDataFrame(changed, schema).coalesce(1), batch)
+    write(spark.createDataFrame([("a", 8)], schema).coalesce(1), 7)
+    current = sinks.latest(spark, out, schema, ["municipio"])
+    assert {tuple(r) for r in current.collect()} == {("a", 8), ("b", 7), (None, 5)}
+    batches = {f.rsplit("/tentativa=", 1)[0].rsplit("/", 1)[1] for f in current.inputFiles()}
+    assert batches == {"lote=5", "lote=6", "lote=7"}
+
+
+def test_fact_of_many_segments_is_one_scan(spark, scratch):
+    wh = Warehouse(spark, scratch("segments"))
+    fact = "fato_notificacao_covid"
+    rows_of = [spark.createDataFrame([(20210101, 1, 1, 1, 1, 0, 0, 2021), (-1, i, 1, 1, 1, 0, 0, 0)],
+                                     SCHEMAS[fact]) for i in range(5)]
+    read = wh.read_segments(fact, [wh.write_segment(fact, df) for df in rows_of])
+    assert read.schema == SCHEMAS[fact]
+    assert rows(read) == sorted(tuple(r) for df in rows_of for r in df.collect())
+    assert read._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
