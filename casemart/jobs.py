@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from casemart.operators.lookups import maybe_broadcast
 from casemart.operators.ordering import first_rows
-from casemart.plans import audits, estimates, flat, model, reports, star
+from casemart.plans import audits, estimates, flat, model, places, reports, star, surveillance
 from casemart.plans.integrity import check_integrity as _check_integrity
 from casemart.plans.dimensions import merge_dimension
 from casemart.plans.load import load_warehouse as _load
 from casemart.plans.staging import stage_notifications as _stage
 from casemart.session import scratch_path
-from casemart.sources import fs
+from casemart.sources import delivered_files, fs
 from casemart.sources.raw import align_union, read_table, table_path
 from casemart.sources.warehouse import SCHEMAS, Snapshot, Warehouse
 from casemart.vocabulary import (
@@ -47,6 +47,7 @@ from casemart.vocabulary import (
 RAW = "notificacoes"
 LEGACY_RAW = "notificacoes_antigas"
 MANIFEST = "entregas"
+DELIVERED_FILES = "arquivos_csv"
 EXISTING_DIMENSIONS = {DIM_LOCATION: "dw_localidade", DIM_PROFILE: "dw_perfil", DIM_COMORBIDITY: "dw_comorbidade"}
 
 
@@ -155,6 +156,19 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, raw_rows(spark, source_dir), fresh_warehouse(spark, "load")).fact()
 
 
+def load_warehouse_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load of all delivered files; returns the written fact.
+
+    Lines and files that cannot be read are written beside the warehouse, with
+    their reason, as the Parquet table ``set_aside``.
+    """
+    lines = delivered_files.read_lines(read_table(spark, source_dir, DELIVERED_FILES))
+    wh = fresh_warehouse(spark, "files")
+    lines.where("motivo is not null").select("arquivo", "posicao", "texto", "motivo").write.parquet(
+        f"{wh.root}/set_aside")
+    return _load(spark, lines.where("motivo is null").drop("posicao", "texto", "motivo"), wh).fact()
+
+
 def load_warehouse_capped(spark: SparkSession, source_dir: str, n: int = DEFAULT_ROW_CAP) -> DataFrame:
     """The load limited to the first ``n`` lines in delivery order; returns the written fact."""
     return _load(spark, raw_rows(spark, source_dir), fresh_warehouse(spark, "capped"), row_cap=n).fact()
@@ -352,6 +366,18 @@ def top_municipalities_per_year(spark: SparkSession, source_dir: str) -> DataFra
     return star.top_municipalities_per_year(star_tables(spark, source_dir))
 
 
+def dw_daily_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveillance.dw_daily_moving_average(star_tables(spark, source_dir))
+
+
+def dw_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveillance.dw_dashboard_cube(star_tables(spark, source_dir))
+
+
+def dw_expected_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveillance.dw_expected_deaths(star_tables(spark, source_dir))
+
+
 def warehouse_sql_query(spark: SparkSession, source_dir: str, sql: str = reports.DEFAULT_ANALYST_SQL,
                         year: int = 2021) -> DataFrame:
     """An analyst's SQL text over the warehouse tables with a typed ``:ano`` parameter."""
@@ -363,6 +389,14 @@ def path_disagreement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.path_disagreement_report(flat_rows(spark, source_dir), star_tables(spark, source_dir))
 
 
+def monthly_series_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveillance.monthly_series_vintages(raw_rows(spark, source_dir))
+
+
+def conform_municipality_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return places.conform_municipality_names(_stage(raw_rows(spark, source_dir)))
+
+
 def age_band_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.age_band_audit(raw_rows(spark, source_dir))
 

@@ -5,7 +5,7 @@ The SQL reads the raw tables registered as views under their table names.
 
 from __future__ import annotations
 
-from casemart.plans import flat_sql, star_sql
+from casemart.plans import flat_sql, star_sql, surveillance_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "flat_years": flat_sql.FLAT_YEARS_SQL,
@@ -46,4 +46,9 @@ REFERENCE_SQL: dict[str, str] = {
     "age_band_audit": star_sql.AGE_BAND_AUDIT_SQL,
     "date_parse_audit": star_sql.DATE_PARSE_AUDIT_SQL,
     "path_disagreement_report": star_sql.PATH_DISAGREEMENT_REPORT_SQL,
+    "dw_daily_moving_average": surveillance_sql.DW_DAILY_MOVING_AVERAGE_SQL,
+    "dw_dashboard_cube": surveillance_sql.DW_DASHBOARD_CUBE_SQL,
+    "dw_expected_deaths": surveillance_sql.DW_EXPECTED_DEATHS_SQL,
+    "monthly_series_vintages": surveillance_sql.MONTHLY_SERIES_VINTAGES_SQL,
+    "conform_municipality_names": surveillance_sql.CONFORM_MUNICIPALITY_NAMES_SQL,
 }
