@@ -64,6 +64,7 @@ nome AS (
          regexp_replace(upper(strip_accents("Municipio")), '{WS_CLASS}+', ' ', 'g') AS chave
   FROM stg WHERE "Municipio" <> 'DESCONHECIDO' GROUP BY "Municipio"
 )
-SELECT municipio, linhas, first_value(municipio) OVER (PARTITION BY chave ORDER BY linhas DESC, municipio) AS municipio_padrao,
+SELECT municipio, linhas,
+       first_value(municipio) OVER (PARTITION BY chave ORDER BY linhas DESC, municipio) AS municipio_padrao,
        CAST(sum(linhas) OVER (PARTITION BY chave) AS BIGINT) AS linhas_padrao
 FROM nome"""

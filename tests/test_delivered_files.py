@@ -20,7 +20,8 @@ def test_lines_are_read_by_name_whatever_their_order_and_quotes(spark):
     values = [f"v{i}" for i in range(len(USED_COLS))]
     text = "\r\n".join([
         " \t", ";".join(names), ";".join(['"a;""b"""'] + values), "", ";".join(["x"] + values[:3]),
-        ";".join(["x"] + values + ["more"]), ";".join(['x"y'] + values), ";".join(f'"{v}"' for v in ["x"] + values), ""])
+        ";".join(["x"] + values + ["more"]), ";".join(['x"y'] + values),
+        ";".join(f'"{v}"' for v in ["x"] + values), ""])
     got = read(spark, a=text)
     assert [(r["posicao"], r["motivo"]) for r in got] == [
         (2, None), (3, None), (4, "line: too many fields"), (5, "line: quotes"), (6, None)]
