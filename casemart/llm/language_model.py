@@ -33,6 +33,8 @@ TRAINING_WORDS = 400_000
 MOST_ROUNDS = 20
 SMOOTHING = 0.1
 DISCOUNT = 0.75
+# Keeps the logarithm of a spelling's probability finite.
+LEAST_SHARE = 1e-300
 
 # Stands for the end of a text among the word hashes.
 END = np.uint64(0x0123456789ABCDEF)
@@ -76,9 +78,10 @@ class TextCounts(NamedTuple):
     numbers: np.ndarray           # the network's number of each word
     n_known: int                  # words with a known count
     frequent_score: float         # sum of log10(count + smoothing) over them
-    within: float                 # log-probability of rarer words within their kinds
-    rare: np.ndarray              # distinct other words, as signed hashes
+    within: float                 # log-probability within their kinds of the words outside the vocabulary
+    rare: np.ndarray              # distinct words without a count here, as signed hashes
     repeats: np.ndarray
+    spelled: np.ndarray           # what the letter model adds to the probability of each within its kind
 
 
 @dataclass
@@ -99,7 +102,7 @@ class LanguageModel:
     def read(self, text: str) -> TextCounts:
         """The words of a text and its end, as the network and the base need them."""
         numbers, n_known, frequent_score, within = [], 0, 0.0, 0.0
-        rare, repeats = [], []
+        rare, repeats, by_letters = [], [], []
         for data, starts, ends, found in scan(text):
             # Each distinct word is looked up once.
             words, first, inverse, times = np.unique(
@@ -114,29 +117,33 @@ class LanguageModel:
             sums = np.zeros(len(data) + 2)
             np.cumsum(self.letters[spelling.contexts(data)], out=sums[1:])
             spelled = np.exp(sums[end + 1] - sums[start] - self.spelled_last[last])
-            counted = np.maximum(counts[other] - DISCOUNT, 0) / self.of_last[last]
-            within += float(np.log(counted + self.unseen[last] * spelled + 1e-300) @ times[other])
+            spelled = self.unseen[last] * spelled + LEAST_SHARE
+            counted = (counts[other] - DISCOUNT) / self.of_last[last]
+            here = known[other]
+            within += float(np.log(counted[here] + spelled[here]) @ times[other[here]])
             number[other] = CLASSES * CLASS_WORDS + last
             numbers.append(number[inverse])
             n_known += int(times[known].sum())
             frequent_score += float(np.log10(counts[known] + SMOOTHING) @ times[known])
             rare.append(words[~known])
             repeats.append(times[~known])
+            by_letters.append(spelled[~here])
         numbers.append(np.array([self.end_number]))
         n_known += self.end_count > 0
         frequent_score += float(np.log10(self.end_count + SMOOTHING))
         return TextCounts(np.concatenate(numbers), n_known, frequent_score, within,
-                          np.concatenate(rare).view(np.int64), np.concatenate(repeats))
+                          np.concatenate(rare).view(np.int64), np.concatenate(repeats), np.concatenate(by_letters))
 
 
-def fit(frequent: pd.DataFrame, by_last: np.ndarray, letter_counts: np.ndarray, texts: list[str]) -> LanguageModel:
+def fit(frequent: pd.DataFrame, by_last: np.ndarray, distinct: np.ndarray, letter_counts: np.ndarray, texts: list[str]) -> LanguageModel:
     """A model from counts over all training texts, its network fitted on ``texts``.
 
-    ``frequent`` has (key, last, n); ``by_last`` counts all words by last symbol.
+    ``frequent`` has (key, last, n); ``by_last`` counts all words by last
+    symbol, and ``distinct`` the different ones.
     """
     size = CLASSES * CLASS_WORDS
     ranked = frequent.sort_values(["n", "key"], ascending=[False, True])
-    top, others = ranked.head(size), ranked.iloc[size:]
+    top = ranked.head(size)
     frequency = np.zeros(size)
     frequency[: len(top)] = top["n"]
 
@@ -144,7 +151,8 @@ def fit(frequent: pd.DataFrame, by_last: np.ndarray, letter_counts: np.ndarray,
         return np.bincount(rows["last"].to_numpy(np.int64), weights=values, minlength=spelling.SYMBOLS)
 
     of_last = np.maximum(by_last - summed(top, top["n"]), 0) + 1.0
-    unseen = 1 - summed(others, np.maximum(others["n"] - DISCOUNT, 0)) / of_last
+    # Every counted word outside the vocabulary leaves its discount to words never seen.
+    unseen = (1 + DISCOUNT * np.maximum(distinct - summed(top, None), 0)) / of_last
     lasts = letter_counts.reshape([spelling.SYMBOLS] * 3)[:, :, 0].sum(axis=0) + 1.0
     network = ClassFactoredGru(CLASS_WORDS, frequency, of_last - 1.0)
 
@@ -195,38 +203,43 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     letters = np.zeros(spelling.SYMBOLS ** 3, dtype=np.int64)
     for key, n in counts.where("spelled").select("key", "n").toPandas().itertuples(index=False):
         letters[key] = n
-    by_last = np.zeros(spelling.SYMBOLS)
-    for last, n in words.groupBy("last").agg(F.sum("n")).collect():
-        by_last[last] = n
+    by_last, distinct_by_last = np.zeros(spelling.SYMBOLS), np.zeros(spelling.SYMBOLS)
+    for last, n, different in words.groupBy("last").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        by_last[last], distinct_by_last[last] = n, different
     ends = int(frequent.loc[frequent["key"] == int(END), "n"].sum()) or 1
     share = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, TRAINING_TEXTS / ends))
     sample = training.where(share).select("text").limit(2 * TRAINING_TEXTS).toPandas()["text"].tolist()
-    model = docs.sparkSession.sparkContext.broadcast(fit(frequent, by_last, letters, sorted(sample)))
+    model = docs.sparkSession.sparkContext.broadcast(fit(frequent, by_last, distinct_by_last, letters, sorted(sample)))
 
     def run(texts: pd.Series) -> pd.DataFrame:
         m = model.value
         read = [m.read(t) for t in texts]
         likelihood = m.network.score_texts([r.numbers for r in read])
         return pd.DataFrame([
-            (len(r.numbers), r.n_known, r.frequent_score, (found + r.within) / np.log(10), r.rare, r.repeats)
+            (len(r.numbers), r.n_known, r.frequent_score, found + r.within, r.rare, r.repeats, r.spelled)
             for r, found in zip(read, likelihood)],
-            columns=["n_tokens", "n_frequent", "frequent_score", "score", "rare", "repeats"])
+            columns=["n_tokens", "n_frequent", "frequent_score", "likelihood", "rare", "repeats", "spelled"])
 
-    scores = F.pandas_udf(run, "n_tokens long, n_frequent long, frequent_score double, score double, "
-                               "rare array<long>, repeats array<long>")
+    scores = F.pandas_udf(run, "n_tokens long, n_frequent long, frequent_score double, likelihood double, "
+                               "rare array<long>, repeats array<long>, spelled array<double>")
     scored = saved(rows.select("id", "held_out", scores("text").alias("s")).select("id", "held_out", "s.*"),
                    "scores").withColumn("row", F.monotonically_increasing_id())
 
-    # Rare words look up their counts in a join and come back as one sum for each row.
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "repeats")).alias("w")).select(
-        "row", F.col("w.rare").alias("key"), F.col("w.repeats").alias("repeats"))
-    counted = rare.join(words.where(F.col("n") < least), "key", "left").groupBy("row").agg(
+    # Rare words look up their counts in a join and come back as sums for each row.
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "repeats", "spelled")).alias("w")).select(
+        "row", F.col("w.rare").alias("key"), F.col("w.repeats").alias("repeats"), F.col("w.spelled").alias("spelled"))
+    of_last = F.array(*[F.lit(float(n)) for n in model.value.of_last])
+    counts_of_rare = words.where(F.col("n") < least).select(
+        "key", "n", ((F.col("n") - DISCOUNT) / F.get(of_last, F.col("last").cast("int"))).alias("counted"))
+    counted = rare.join(counts_of_rare, "key", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("repeats")).otherwise(0)).alias("n_rare"),
-        F.sum(F.col("repeats") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_score"))
+        F.sum(F.col("repeats") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_score"),
+        F.sum(F.col("repeats") * F.log(F.coalesce("counted", F.lit(0.0)) + F.col("spelled"))).alias("rare_within"))
     scale = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return scored.drop("rare", "repeats").join(counted, "row", "left").select(
+    return scored.drop("rare", "repeats", "spelled").join(counted, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * scale)
-        .alias("base_score"), "score")
+        .alias("base_score"),
+        ((F.col("likelihood") + F.coalesce("rare_within", F.lit(0.0))) / float(np.log(10))).alias("score"))

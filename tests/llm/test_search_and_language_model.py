@@ -50,11 +50,24 @@ def test_base_scores_are_exact_and_the_model_learns(spark, monkeypatch, frequent
         assert r["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.1) / scale) for w in t))
         assert r["score"] < 0
     held = [got[i] for i in range(2, 300, 10)]
-    if frequent > len(counts):
-        assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
     assert language_model.score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_joined_counts_reach_the_score(spark, monkeypatch):
+    # The network knows the 1,999 words that occur three times and the end; the counts of
+    # the 1,000 that occur twice travel with the model or are joined.
+    words = np.random.default_rng(4).permutation([*range(1_999)] * 3 + [*range(2_000, 3_000)] * 2)
+    texts = [" ".join(f"w{n}" for n in part) for part in np.array_split(words, 100)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "never seen"])), "doc_id long, text string")
+    scores = []
+    for frequent in (200_000, 2_000):
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+        found = language_model.score_documents(docs, F.lit(False)).collect()
+        scores.append([r["score"] for r in sorted(found, key=lambda r: r["doc_id"])])
+    assert scores[1] == pytest.approx(scores[0], abs=1e-3)
+
+
 def test_network_gives_probabilities():
     net = ClassFactoredGru(5, np.ones(20), np.ones(3), hidden=4)
     states = np.random.default_rng(3).normal(size=(1, 4)).astype(np.float32)
