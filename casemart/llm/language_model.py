@@ -4,13 +4,15 @@ Word frequencies, and how often letters follow each other, are counted over all
 training documents.  Frequent words make the vocabulary of a small recurrent
 network.  A rarer word is predicted by its last letter first, and then by its
 count or, where that is small or unknown, by the letter model's probability of
-its spelling.  The network is fitted on a bounded sample of training texts
-and scores every document from start to end.
+its spelling.  The network learns from every training text: tasks train copies
+of it side by side, whose weights are averaged several times on the way.  Then
+it scores every document from start to end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,9 +30,16 @@ CLASSES = 40
 CLASS_WORDS = 50
 # Words whose counts travel with the model; the counts of all others are joined.
 FREQUENT_WORDS = 200_000
-TRAINING_TEXTS = 1_500
-TRAINING_WORDS = 400_000
+# Fewer training words than this are gone through again, and are not split among tasks.
+TASK_WORDS = 400_000
 MOST_ROUNDS = 20
+# How often the copies are averaged while they go through a large corpus once.
+AVERAGES = 10
+# Words that a task holds at once, and the parts of them that it trains on side by side:
+# fewer in a small corpus, for more updates.
+HELD_WORDS = 1_000_000
+TOGETHER = 128
+FEW_TOGETHER = 48
 SMOOTHING = 0.1
 DISCOUNT = 0.75
 # Keeps the logarithm of a spelling's probability finite.
@@ -85,8 +94,8 @@ class TextCounts(NamedTuple):
 
 
 @dataclass
-class LanguageModel:
-    """All that a task needs to score texts."""
+class Vocabulary:
+    """All that a task needs to read texts."""
 
     frequent: np.ndarray          # hashes of frequent words in ascending order
     counts: np.ndarray            # how often each occurs
@@ -97,7 +106,6 @@ class LanguageModel:
     of_last: np.ndarray           # words outside the vocabulary, by last symbol
     unseen: np.ndarray            # share of them that is left to the letter model
     spelled_last: np.ndarray      # log-share of last symbols in the letter model
-    network: ClassFactoredGru
 
     def read(self, text: str) -> TextCounts:
         """The words of a text and its end, as the network and the base need them."""
@@ -135,8 +143,9 @@ class LanguageModel:
                           np.concatenate(rare).view(np.int64), np.concatenate(repeats), np.concatenate(by_letters))
 
 
-def fit(frequent: pd.DataFrame, by_last: np.ndarray, distinct: np.ndarray, letter_counts: np.ndarray, texts: list[str]) -> LanguageModel:
-    """A model from counts over all training texts, its network fitted on ``texts``.
+def fit(frequent: pd.DataFrame, by_last: np.ndarray, distinct: np.ndarray,
+        letter_counts: np.ndarray) -> tuple[Vocabulary, ClassFactoredGru]:
+    """The vocabulary and an untrained network, from counts over all training texts.
 
     ``frequent`` has (key, last, n); ``by_last`` counts all words by last
     symbol, and ``distinct`` the different ones.
@@ -164,17 +173,62 @@ def fit(frequent: pd.DataFrame, by_last: np.ndarray, distinct: np.ndarray, lette
     if not len(keys):
         # Nothing to learn from: a hash that no word has keeps look-ups simple.
         keys, counts, numbers, order = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.full(1, -1), np.zeros(1, int)
-    model = LanguageModel(
+    vocabulary = Vocabulary(
         keys[order], counts[order], numbers[order], int(counts[at_end].sum()),
         int(numbers[at_end[0]]) if len(at_end) else 0, spelling.log_probabilities(letter_counts), of_last, unseen,
-        np.log(lasts / lasts.sum()), network)
-    if texts:
-        read = [model.read(t).numbers for t in texts]
-        ends = np.concatenate([np.arange(len(r)) == len(r) - 1 for r in read])
-        words = np.concatenate(read)[:TRAINING_WORDS]
-        # A small sample is gone through more often.
-        network.train(words, ends[:TRAINING_WORDS], rounds=min(MOST_ROUNDS, -(-TRAINING_WORDS // len(words))))
-    return model
+        np.log(lasts / lasts.sum()))
+    return vocabulary, network
+
+
+def train(network: ClassFactoredGru, texts: DataFrame, total: int) -> None:
+    """Fit ``network`` on every row of ``texts``, (row, numbers) with ``total`` words in all."""
+    session = texts.sparkSession
+    parts = max(1, min(AVERAGES, total // TASK_WORDS))
+    # A small corpus is gone through more often.
+    rounds = min(MOST_ROUNDS, max(1, -(-TASK_WORDS // max(1, total))))
+    together = TOGETHER if total > TASK_WORDS else FEW_TOGETHER
+    for part in range(parts):
+        start = session.sparkContext.broadcast(network)
+
+        def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # A worker's later tasks start from the same broadcast network.
+            copy, seen = deepcopy(start.value), 0
+            for words, ends in runs(batches):
+                copy.train(words, ends, texts=together, rounds=rounds)
+                seen += len(words)
+            if seen:
+                yield pd.DataFrame({"words": [seen], "learnt": [copy.learnt().tobytes()]})
+
+        here = texts.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).select("row", "numbers")
+        # Neither the order of the files nor that of the rows decides what is learnt last.
+        shares = here.coalesce(max(1, total // parts // TASK_WORDS)).sortWithinPartitions(F.xxhash64("row"))
+        copies = shares.mapInPandas(run, "words long, learnt binary")
+        mean, seen = 0.0, 0
+        for copy in saved(copies, "network").toLocalIterator():
+            seen += copy["words"]
+            mean = mean + (np.frombuffer(copy["learnt"], np.float32) - mean) * (copy["words"] / seen)
+        if seen:
+            network.take(mean)
+
+
+def runs(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word numbers of whole texts joined to long runs, and where in them texts end."""
+    held, size = [], 0
+    for batch in batches:
+        for numbers in batch["numbers"]:
+            held.append(np.frombuffer(numbers, np.int16))
+            size += len(held[-1])
+            if size >= HELD_WORDS:
+                yield joined(held)
+                held, size = [], 0
+    if held:
+        yield joined(held)
+
+
+def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    ends = np.zeros(sum(map(len, texts)), dtype=bool)
+    ends[np.cumsum([len(t) for t in texts]) - 1] = True
+    return np.concatenate(texts).astype(np.int64), ends
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,29 +260,34 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     by_last, distinct_by_last = np.zeros(spelling.SYMBOLS), np.zeros(spelling.SYMBOLS)
     for last, n, different in words.groupBy("last").agg(F.sum("n"), F.count(F.lit(1))).collect():
         by_last[last], distinct_by_last[last] = n, different
-    ends = int(frequent.loc[frequent["key"] == int(END), "n"].sum()) or 1
-    share = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, TRAINING_TEXTS / ends))
-    sample = training.where(share).select("text").limit(2 * TRAINING_TEXTS).toPandas()["text"].tolist()
-    model = docs.sparkSession.sparkContext.broadcast(fit(frequent, by_last, distinct_by_last, letters, sorted(sample)))
-
-    def run(texts: pd.Series) -> pd.DataFrame:
-        m = model.value
-        read = [m.read(t) for t in texts]
-        likelihood = m.network.score_texts([r.numbers for r in read])
+    vocabulary, network = fit(frequent, by_last, distinct_by_last, letters)
+    reader = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def read(texts: pd.Series) -> pd.DataFrame:
+        found = [reader.value.read(t) for t in texts]
         return pd.DataFrame([
-            (len(r.numbers), r.n_known, r.frequent_score, found + r.within, r.rare, r.repeats, r.spelled)
-            for r, found in zip(read, likelihood)],
-            columns=["n_tokens", "n_frequent", "frequent_score", "likelihood", "rare", "repeats", "spelled"])
+            (r.numbers.astype(np.int16).tobytes(), len(r.numbers), r.n_known, r.frequent_score, r.within, r.rare,
+             r.repeats, r.spelled) for r in found],
+            columns=["numbers", "n_tokens", "n_frequent", "frequent_score", "within", "rare", "repeats", "spelled"])
 
-    scores = F.pandas_udf(run, "n_tokens long, n_frequent long, frequent_score double, likelihood double, "
+    reads = F.pandas_udf(read, "numbers binary, n_tokens long, n_frequent long, frequent_score double, within double, "
                                "rare array<long>, repeats array<long>, spelled array<double>")
-    scored = saved(rows.select("id", "held_out", scores("text").alias("s")).select("id", "held_out", "s.*"),
-                   "scores").withColumn("row", F.monotonically_increasing_id())
+    texts = saved(rows.select("id", "held_out", reads("text").alias("r")).select(
+        F.monotonically_increasing_id().alias("row"), "id", "held_out", "r.*"), "texts")
+    train(network, texts.where(~F.col("held_out")), total)
+    trained = docs.sparkSession.sparkContext.broadcast(network)
+
+    def run(numbers: pd.Series) -> pd.Series:
+        return pd.Series(trained.value.score_texts([np.frombuffer(n, np.int16).astype(np.int64) for n in numbers]))
+
+    likelihood = F.pandas_udf(run, "double")("numbers") + F.col("within")
+    scored = saved(texts.select("row", "id", "held_out", "n_tokens", "n_frequent", "frequent_score",
+                                likelihood.alias("likelihood")), "scores")
 
     # Rare words look up their counts in a join and come back as sums for each row.
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "repeats", "spelled")).alias("w")).select(
+    rare = texts.select("row", F.explode(F.arrays_zip("rare", "repeats", "spelled")).alias("w")).select(
         "row", F.col("w.rare").alias("key"), F.col("w.repeats").alias("repeats"), F.col("w.spelled").alias("spelled"))
-    of_last = F.array(*[F.lit(float(n)) for n in model.value.of_last])
+    of_last = F.array(*[F.lit(float(n)) for n in vocabulary.of_last])
     counts_of_rare = words.where(F.col("n") < least).select(
         "key", "n", ((F.col("n") - DISCOUNT) / F.get(of_last, F.col("last").cast("int"))).alias("counted"))
     counted = rare.join(counts_of_rare, "key", "left").groupBy("row").agg(
@@ -236,7 +295,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         F.sum(F.col("repeats") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_score"),
         F.sum(F.col("repeats") * F.log(F.coalesce("counted", F.lit(0.0)) + F.col("spelled"))).alias("rare_within"))
     scale = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return scored.drop("rare", "repeats", "spelled").join(counted, "row", "left").select(
+    return scored.join(counted, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

@@ -52,6 +52,18 @@ class ClassFactoredGru:
         }
         self.squares = {k: np.full_like(v, 1e-3) for k, v in self.weights.items()}
 
+    def learnt(self) -> np.ndarray:
+        """All weights and their sums of squared gradients, as one row of numbers."""
+        return np.concatenate([v.ravel() for part in (self.weights, self.squares) for v in part.values()])
+
+    def take(self, learnt: np.ndarray) -> None:
+        """Continue from what ``learnt`` of a network of this shape gave, or from a mean of several."""
+        at = 0
+        for part in (self.weights, self.squares):
+            for k, v in part.items():
+                part[k] = learnt[at: at + v.size].reshape(v.shape).astype(np.float32)
+                at += v.size
+
     def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state, update gate, reset gate and candidate, for one input of each text."""
         h, w = self.hidden, self.weights
@@ -126,7 +138,9 @@ class ClassFactoredGru:
             into[t, :, : 2 * h], into[t, :, 2 * h:] = d_gates, d_candidate
             later = later * update + through * reset + d_gates @ w["gates"].T + back[t]
             later *= (1 - fresh[t])[:, None]
-        np.add.at(grads["input"], target, into.reshape(-1, 3 * h))
+        order = np.argsort(target, kind="stable")
+        given, starts = np.unique(target[order], return_index=True)
+        grads["input"][given] = np.add.reduceat(into.reshape(-1, 3 * h)[order], starts, axis=0)
 
         for k, g in grads.items():
             g /= texts
@@ -137,11 +151,13 @@ class ClassFactoredGru:
 
     def train(self, words: np.ndarray, ends: np.ndarray, texts: int = 48, steps: int = 24,
               rounds: int = 1, rate: float = 0.2) -> None:
-        """Fit on one long run of words; ``ends`` marks the last word of each text."""
-        length = len(words) // texts
-        if not length:
-            texts, length = 1, len(words)
-        cut = lambda x: x[: texts * length].reshape(texts, length).T
+        """Fit on one long run of words; ``ends`` marks the last word of each text.
+
+        The run is cut into ``texts`` equal parts; the first words fill up the last part.
+        """
+        texts = min(texts, len(words))
+        length = -(-len(words) // texts)
+        cut = lambda x: np.resize(x, texts * length).reshape(texts, length).T
         fresh = np.append(True, ends[:-1]).astype(np.float32)
         words, fresh = cut(words), cut(fresh)
         for _ in range(rounds):

@@ -68,6 +68,17 @@ def test_joined_counts_reach_the_score(spark, monkeypatch):
     assert scores[1] == pytest.approx(scores[0], abs=1e-3)
 
 
+def test_the_network_learns_from_every_text(spark):
+    # More than half a million words without an order to learn, and then, last in the alphabet, as many in a fixed order.
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"a{n}" for n in rng.integers(0, 40, 800)) for _ in range(700)]
+    texts += [" ".join(f"z{(i + n) % 40}" for n in range(800)) for i in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = language_model.score_documents(docs, F.col("doc_id") % 10 == 0).where("held_out and doc_id >= 700")
+    score, base = got.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.6 * base
+
+
 def test_network_gives_probabilities():
     net = ClassFactoredGru(5, np.ones(20), np.ones(3), hidden=4)
     states = np.random.default_rng(3).normal(size=(1, 4)).astype(np.float32)
