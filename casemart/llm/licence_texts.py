@@ -1,5 +1,25 @@
 """Texts and notices of common licences, as published, by their SPDX names."""
 
+import re
+from importlib.resources import files
+
+# What follows the terms of a licence tells how to apply it, and is often left out of copies.
+_APPENDIX = re.compile(r"^\s*(?:APPENDIX|ADDENDUM|How to Apply These Terms|EXHIBIT A)\b", re.MULTILINE | re.IGNORECASE)
+_END = re.compile(r"\s*END OF TERMS AND CONDITIONS\s*$")
+
+
+def _published() -> list[tuple[str, str]]:
+    """Every complete text of the package, and its terms alone, with and without the line that ends them."""
+    out = []
+    for file in sorted(files("casemart.llm.published_licences").iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+            appendix = [m.start() for m in _APPENDIX.finditer(text)]
+            terms = text[: appendix[-1]] if appendix else text
+            out += [(name, t) for t in dict.fromkeys((text, terms, _END.sub("", terms)))]
+    return out
+
+
 _MIT_GRANT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -79,4 +99,5 @@ LICENCES: tuple[tuple[str, str], ...] = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *_published(),
 )

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up texts, against plain versions and the tokenizer library."""
 
 import hashlib
+from importlib.resources import files
 from zlib import crc32
 
 import numpy as np
@@ -179,6 +180,19 @@ def test_licences_match_whole_texts_only(spark, odd, none):
     assert licences.scan_licences(none, known).count() == 0
 
 
+def test_complete_licence_texts_are_known(spark):
+    folder = files("casemart.llm.published_licences")
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC-BY-SA-4.0"]
+    texts = [(name, (folder / f"{name}.txt").read_text(encoding="utf-8")) for name in names]
+    ends = "END OF TERMS AND CONDITIONS"
+    texts += [(name, text[: text.index(ends) + len(ends) * kept]) for name, text in texts if text.count(ends) == 1
+              for kept in (False, True)]
+    docs = spark.createDataFrame([*texts, (None, texts[0][1] + " And more.")], "doc_id string, text string")
+    found = licences.scan_licences(docs, licences.known_digests(spark)).collect()
+    assert len(found) == len(texts) + 1 > 15
+    assert all(r["licence"] == r["doc_id"] for r in found)
+
+
 def test_classifiers_tell_made_up_texts_apart(spark, odd, none):
     # The insults are made up for the test.
     rng = np.random.default_rng(5)
