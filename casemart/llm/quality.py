@@ -77,12 +77,13 @@ def paths(node, above: frozenset[Condition] = frozenset()) -> list[frozenset[Con
 def fit(train: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002, seed: int = 3) -> QualityRules:
     """Fit on rows (id, text, label), a bounded table.
 
-    Without rows of both labels every score is the share of good rows.
+    Without rows of both labels every score is the share of good rows, and
+    without any rows it is 1, as nothing speaks against a text.
     """
     rows = saved(with_statistics(train, keep=("label",)).select("row.label", *NAMES), "statistics")
     seen = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(seen) < 2:
-        return QualityRules(50.0 if 1.0 in seen else -50.0, ())
+        return QualityRules(-50.0 if 0.0 in seen else 50.0, ())
     rows = rows.coalesce(4)
     ready = VectorAssembler(inputCols=list(NAMES), outputCol="features").transform(rows)
     boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, subsamplingRate=0.7, seed=seed).fit(ready)

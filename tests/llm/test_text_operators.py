@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from casemart.llm import licences, mixing, near_duplicates, packing, quality, simhash, token_counts, toxicity
 
 # Made up for the tests: no text, empty, white space only, one word, ties, marks of all kinds, a very long text.
@@ -193,6 +194,14 @@ def test_complete_licence_texts_are_known(spark):
     assert all(r["licence"] == r["doc_id"] for r in found)
 
 
+def test_without_quality_labels_every_document_stays(spark, odd, scratch):
+    folder = scratch("labels")
+    labels = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")
+    for name, table in (("none", labels.limit(0)), ("null", labels)):
+        table.write.parquet(f"{folder}/{name}/labels.parquet")
+        assert corpus_pipeline.keep_good(spark, odd, f"{folder}/{name}").count() == odd.count()
+
+
 def test_classifiers_tell_made_up_texts_apart(spark, odd, none):
     # The insults are made up for the test.
     rng = np.random.default_rng(5)
