@@ -10,6 +10,7 @@ from casemart.operators.dedupe import drop_redelivered
 from casemart.operators.dimensions import members_to_append, number_rows
 from casemart.operators.ordering import first_rows
 from casemart.operators.sketches import approx_top_values
+from casemart.plans.audits import line_batches
 from casemart.sources.raw import read_delimited
 
 
@@ -104,3 +105,13 @@ def test_approx_top_values_within_bounds(spark):
     for v, c in exact.items():
         if c > tenth + 0.002 * n:
             assert v in got
+
+
+def test_files_fall_into_batches_by_arrival_without_one_sorting_task(spark):
+    start = dt.datetime(2021, 1, 1)
+    files = [(f"file_{i:03d}.csv", start + dt.timedelta(days=i * 7 % 50)) for i in range(101)]
+    manifest = spark.createDataFrame(files, "arquivo string, recebido_em timestamp")
+    got = line_batches(manifest)
+    early = {name for name, _ in sorted(files, key=lambda f: (f[1], f[0]))[:51]}
+    assert {r["arquivo"]: r["lote"] for r in got.collect()} == {name: 1 if name in early else 2 for name, _ in files}
+    assert "row_number" not in got._jdf.queryExecution().executedPlan().toString()
