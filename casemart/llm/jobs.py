@@ -1,19 +1,23 @@
 """Corpus jobs: each takes a Spark session and a folder of tables and returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels``
-(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding) as Parquet.
+(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm import (
-    ball_tree, language_model, licences, mixing, near_duplicates, packing, quality, simhash, token_counts, toxicity,
+    ball_tree, host_rules, language_model, licences, mixing, near_duplicates, packing, quality, simhash, token_counts,
+    toxicity, vector_codes,
 )
 from casemart.llm.labelled import training_rows
-from casemart.llm.tables import held_out, read
+from casemart.llm.tables import held_out, read, saved
+from casemart.operators.lookups import maybe_broadcast
 
 # Score from which a document counts as toxic, or as good.
 DECISION = 0.3
@@ -83,3 +87,21 @@ def fingerprinted_edits(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, learnt from nine tenths of them."""
     return language_model.score_documents(read(spark, folder, "documents"), held_out("doc_id", 10, 0))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every usable vector, its error, that of all vectors of its label, and a digest of the codebooks."""
+    found = vector_codes.encode(read(spark, folder, "embeddings"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    coded = saved(found.rows.where("code is not null").select(
+        "row.vec_id", "row.label", F.array_join(digits, "").alias("code"), "error"), "codes")
+    labels = saved(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    labels = maybe_broadcast(labels.withColumnRenamed("label", "of"), labels.count())
+    entries = ",".join(map(str, found.codebooks.ravel().tolist()))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document, whether it fails the base rules, and whether it is kept beside its host."""
+    return host_rules.judge(read(spark, folder, "documents"))
