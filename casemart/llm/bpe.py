@@ -9,19 +9,18 @@ from __future__ import annotations
 
 import heapq
 import json
-import unicodedata
+import re
 from array import array
 from collections.abc import Callable
 
-import regex
 from tokenizers import Tokenizer
 
 CHUNKS_KEPT = 400_000
 WORDS_KEPT = 100_000
 LONGEST_KEPT = 64
 
-WHITE = r"\t-\r \x85\xa0  -     　"
-SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
+# Words of lower-case ASCII text; any other text is split by the library.
+SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 
 
 def byte_symbols() -> list[str]:
@@ -67,22 +66,23 @@ class WordBpe:
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
-        self.definition = definition
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.ranks = {tuple(m): i for i, m in enumerate(parsed["model"]["merges"])}
         self.symbols = byte_symbols()
         self.chunk_counts: dict[str, int] = {}
         self.word_counts: dict[str, int] = {}
         self.chunk_ids: dict[str, bytes] = {}
         self.word_ids: dict[str, bytes] = {}
-        self.model = None
+        self.library = Tokenizer.from_str(definition)
+        # The first step alone: the next one would replace letters by symbols for their bytes.
+        first = {**parsed, "pre_tokenizer": parsed["pre_tokenizer"]["pretokenizers"][0]}
+        self.splitter = Tokenizer.from_str(json.dumps(first)).pre_tokenizer
 
     def words(self, text: str) -> list[str]:
         """The words that are merged separately, in order."""
         if not text.isascii():
-            # Capital sigma becomes a plain small one even at the end of a word.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            return [word for word, _ in self.splitter.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
         text = text.lower()
         return [text] if text.isalpha() else SPLIT.findall(text)
 
@@ -115,10 +115,8 @@ class WordBpe:
         return merged_length(word, self.ranks, self.symbols)
 
     def _library_ids(self, word: str) -> bytes:
-        if self.model is None:
-            self.model = Tokenizer.from_str(self.definition).model
         symbols = word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode("utf-8")])
-        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+        return array("I", [token.id for token in self.library.model.tokenize(symbols)]).tobytes()
 
 
 def _remembered(key: str, known: dict, find: Callable):

@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length with little padding.
 
 A document's tokens are cut at multiples of the sequence length, so only its
-last piece is shorter than a sequence.  The short pieces are dealt at random
-into groups of bounded size, and each group is packed by first-fit decreasing:
+last piece is shorter than a sequence.  Each full piece is a sequence of its
+own.  The short pieces are dealt at random into groups of bounded size, and each
+group is packed by first-fit decreasing:
 longest piece first, each into the first sequence that still has room.  A
 tournament tree over the free room of the sequences finds that sequence in
 logarithmic time.
@@ -23,6 +24,8 @@ from casemart.llm.tables import groups, saved, text_or_empty
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
+# Most short pieces that one group holds.  Groups are dealt to three quarters of
+# it, which leaves chance eighteen standard deviations of room.
 GROUP_PIECES = 4096
 
 
@@ -76,8 +79,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
     Columns: id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
     Each document ends with one end token, so a null or empty text is one
     piece of one token.  Rows that repeat an id are packed each on its own.
-    Offsets within a sequence have no gaps, and sequence ids are unique but
-    not consecutive.
+    Offsets within a sequence have no gaps.  Sequence ids are unique but not
+    consecutive; those of full pieces are negative.
     """
     pieces = saved(cut(docs, tokenizer, capacity, id_col, text_col), "tokens").withColumn(
         "row", F.monotonically_increasing_id()).select(
@@ -85,8 +88,22 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
     pieces = pieces.withColumn("start", F.col("n").cast("long") * capacity).withColumn(
         "length", F.least(F.lit(capacity).cast("long"), F.col("doc_tokens") - F.col("start")))
     pieces = saved(pieces.drop("n"), "pieces")
-    n_groups = pieces.where(F.col("length") < capacity).count() // GROUP_PIECES + 1
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("row", "start"), F.lit(n_groups)))
+    full = pieces.where(F.col("length") == capacity).withColumns({
+        "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    short = pieces.where(F.col("length") < capacity)
+    placed = short.join(places(short, capacity), ["row", "start"])
+    return full.unionByName(placed).select(
+        F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def in_groups(short: DataFrame) -> DataFrame:
+    """(group, row, start, length) of short pieces, at most ``GROUP_PIECES`` in a group."""
+    n_groups = 4 * short.count() // (3 * GROUP_PIECES) + 1
+    return short.select(F.pmod(F.xxhash64("row", "start"), F.lit(n_groups)).alias("group"), "row", "start", "length")
+
+
+def places(short: DataFrame, capacity: int) -> DataFrame:
+    """(row, start, sequence_id, offset) of short pieces, packed group by group."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in groups(batches, ["group"]):
@@ -96,7 +113,5 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
                 "sequence_id": (group["group"].to_numpy() << 32) + bins, "offset": offsets})
 
     # Only numbers go through Python; ids of any type stay with their rows.
-    placed = dealt.select("group", "row", "start", "length").repartition("group").sortWithinPartitions(
-        "group", "row", "start").mapInPandas(run, "row long, start long, sequence_id long, offset long")
-    return pieces.join(placed, ["row", "start"]).select(
-        F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return in_groups(short).repartition("group").sortWithinPartitions("group", "row", "start").mapInPandas(
+        run, "row long, start long, sequence_id long, offset long")
