@@ -35,6 +35,10 @@ TASK_WORDS = 400_000
 MOST_ROUNDS = 20
 # How often the copies are averaged while they go through a large corpus once.
 AVERAGES = 10
+# Bytes of text that a task counts at once, whatever the texts' number and length.
+COUNTED_BYTES = 1 << 21
+# Trained copies that one task averages before the driver sees them.
+COPIES_TOGETHER = 32
 # Words that a task holds at once, and the parts of them that it trains on side by side:
 # fewer in a small corpus, for more updates.
 HELD_WORDS = 1_000_000
@@ -58,8 +62,22 @@ def count_words(texts: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        letters = np.zeros(spelling.SYMBOLS ** 3, dtype=np.int64)
+        found, lasts, codes, held, n_texts = [], [], [], 0, 0
+
+        # Words go out as they are; Spark adds them up.  Letters are few enough to stay.
+        def counted() -> pd.DataFrame:
+            nonlocal letters, held
+            words, place, counts = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+            last = np.concatenate(lasts)[place]
+            letters += np.bincount(np.concatenate(codes), minlength=len(letters))
+            for part in (found, lasts, codes):
+                part.clear()
+            held = 0
+            return pd.DataFrame({"spelled": False, "key": words.view(np.int64), "last": last, "n": counts})
+
         for batch in batches:
-            found, lasts, codes = [np.full(len(batch), END)], [np.zeros(len(batch), dtype=np.int64)], []
+            n_texts += len(batch)
             for text in batch["text"]:
                 for data, starts, ends, hashes in scan(text):
                     found.append(hashes)
@@ -69,16 +87,17 @@ def count_words(texts: DataFrame) -> DataFrame:
                     inside[starts[first]] = 1
                     inside[ends[first] + 1] -= 1
                     codes.append(spelling.contexts(data)[np.cumsum(inside[:-1], dtype=np.int8) > 0])
-            words, place, counts = np.unique(np.concatenate(found), return_index=True, return_counts=True)
-            letters, letter_counts = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_counts=True)
-            yield pd.DataFrame({
-                "spelled": np.repeat([False, True], [len(words), len(letters)]),
-                "key": np.concatenate([words.view(np.int64), letters]),
-                "last": np.concatenate([np.concatenate(lasts)[place], np.zeros(len(letters), dtype=np.int64)]),
-                "n": np.concatenate([counts, letter_counts])})
+                    held += len(data)
+                    if held >= COUNTED_BYTES:
+                        yield counted()
+        if found:
+            yield counted()
+        seen = np.flatnonzero(letters)
+        yield pd.DataFrame({"spelled": [False], "key": [END.astype(np.int64)], "last": [0], "n": [n_texts]})
+        yield pd.DataFrame({"spelled": True, "key": seen, "last": 0, "n": letters[seen]})
 
     counted = texts.select("text").mapInPandas(run, "spelled boolean, key long, last long, n long")
-    return counted.groupBy("spelled", "key").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+    return counted.where("n > 0").groupBy("spelled", "key").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
 
 
 class TextCounts(NamedTuple):
@@ -201,14 +220,25 @@ def train(network: ClassFactoredGru, texts: DataFrame, total: int) -> None:
 
         here = texts.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == part).select("row", "numbers")
         # Neither the order of the files nor that of the rows decides what is learnt last.
-        shares = here.coalesce(max(1, total // parts // TASK_WORDS)).sortWithinPartitions(F.xxhash64("row"))
-        copies = shares.mapInPandas(run, "words long, learnt binary")
-        mean, seen = 0.0, 0
-        for copy in saved(copies, "network").toLocalIterator():
-            seen += copy["words"]
-            mean = mean + (np.frombuffer(copy["learnt"], np.float32) - mean) * (copy["words"] / seen)
-        if seen:
-            network.take(mean)
+        tasks = max(1, total // parts // TASK_WORDS)
+        shares = here.coalesce(tasks).sortWithinPartitions(F.xxhash64("row"))
+        copies = saved(shares.mapInPandas(run, "words long, learnt binary"), "network")
+        mark = F.xxhash64("learnt")
+        means = copies.repartition(-(-tasks // COPIES_TOGETHER), mark).sortWithinPartitions(mark).mapInPandas(
+            averaged, copies.schema)
+        for mean in averaged(pd.DataFrame([row.asDict()]) for row in means.orderBy(mark).toLocalIterator()):
+            network.take(np.frombuffer(mean["learnt"][0], np.float32))
+
+
+def averaged(copies: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row (words, learnt): the mean of all copies, each weighted by the words it has learnt from."""
+    mean, seen = 0.0, 0
+    for batch in copies:
+        for words, learnt in zip(batch["words"], batch["learnt"]):
+            seen += words
+            mean = mean + (np.frombuffer(learnt, np.float32) - mean) * np.float32(words / seen)
+    if seen:
+        yield pd.DataFrame({"words": [seen], "learnt": [mean.tobytes()]})
 
 
 def runs(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -238,6 +268,11 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     Scores are log10 probabilities of the whole text and its end.  A null or
     empty text is its end alone.  Repeated rows count and are scored each on
     its own.
+
+    The network learns from every training text at every size.  Fewer than
+    ``TASK_WORDS`` words are gone through up to ``MOST_ROUNDS`` times by one
+    task; more are gone through once, by tasks whose copies are averaged up to
+    ``AVERAGES`` times.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        text_or_empty(text_col).alias("text"))
