@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.llm.labelled import weighted
 from casemart.llm.tables import saved, text_or_empty
 from casemart.llm.text_statistics import NAMES, statistics
 
@@ -75,24 +76,26 @@ def paths(node, above: frozenset[Condition] = frozenset()) -> list[frozenset[Con
 
 
 def fit(train: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002, seed: int = 3) -> QualityRules:
-    """Fit on rows (id, text, label), a bounded table.
+    """Fit on rows (id, text, label) and perhaps weight, a bounded table.
 
     Without rows of both labels every score is the share of good rows, and
     without any rows it is 1, as nothing speaks against a text.
     """
-    rows = saved(with_statistics(train, keep=("label",)).select("row.label", *NAMES), "statistics")
+    rows = saved(with_statistics(weighted(train), keep=("label", "weight")).select("row.*", *NAMES), "statistics")
     seen = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(seen) < 2:
         return QualityRules(-50.0 if 0.0 in seen else 50.0, ())
     rows = rows.coalesce(4)
     ready = VectorAssembler(inputCols=list(NAMES), outputCol="features").transform(rows)
-    boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, subsamplingRate=0.7, seed=seed).fit(ready)
+    boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, subsamplingRate=0.7, seed=seed,
+                            weightCol="weight").fit(ready)
     found = dict.fromkeys(rule for tree in boosted.trees for rule in paths(tree._call_java("rootNode")))
     rules = sorted(found, key=lambda rule: (len(rule), sorted(rule)))
-    marks = rows.select("label", F.array(*[holds(r).cast("double") for r in rules]).alias("marks"))
+    marks = rows.select("label", "weight", F.array(*[holds(r).cast("double") for r in rules]).alias("marks"))
     marks = saved(marks, "rules").coalesce(4)
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60)
-    model = lasso.fit(marks.select("label", array_to_vector("marks").alias("features")))
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60,
+                               weightCol="weight")
+    model = lasso.fit(marks.select("label", "weight", array_to_vector("marks").alias("features")))
     weights = zip(rules, model.coefficients.toArray().tolist())
     return QualityRules(float(model.intercept), tuple((r, w) for r, w in weights if w))
 

@@ -16,9 +16,10 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.llm.labelled import weighted
 from casemart.llm.tables import saved, text_or_empty
 from casemart.llm.text_statistics import statistics
 
@@ -142,23 +143,26 @@ def _calibrated(predicted: DataFrame, calibration: IsotonicRegressionModel) -> D
 
 
 def fit(train: DataFrame, trees: int = 20, depth: int = 4, seed: int = 7) -> ToxicityModel:
-    """Fit on rows (id, text, label), a bounded table.
+    """Fit on rows (id, text, label) and perhaps weight, a bounded table.
 
-    Three quarters of the rows fit the trees and the rest the calibration.
-    Without rows of both labels every score is the share of toxic rows.
+    Three quarters of the rows of each label fit the trees and the rest the
+    calibration; fewer than four rows do both.  Without rows of both labels
+    every score is the share of toxic rows.
     """
-    folded = train.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int"))
+    folded = weighted(train).withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int"))
     seen = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-    if len(seen) < 2 or min(seen.values()) < 8:
+    if len(seen) < 2:
         return ToxicityModel({}, None, None, seen.get(1.0, 0) / max(1, sum(seen.values())))
     markers = find_markers(folded)
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id", F.lit(seed)), "id"))
     rows = saved(folded.select(
-        "id", "label", vector_to_array(_features_column(markers, F.col("text"), F.col("fold"))).alias("values")),
-        "features").select("id", "label", array_to_vector("values").alias("features"))
-    fitting = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(4)) > 0
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, subsamplingRate=0.8, seed=seed).fit(
-        rows.where(fitting).coalesce(4))
-    held = model.transform(rows.where(~fitting)).withColumn("raw", vector_to_array("probability")[1]).select(
-        "label", "raw").coalesce(1)
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label").fit(held)
+        "label", "weight", place.alias("place"),
+        vector_to_array(_features_column(markers, F.col("text"), F.col("fold"))).alias("values")),
+        "features").select("label", "weight", "place", array_to_vector("values").alias("features"))
+    few = max(seen.values()) < 4
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, subsamplingRate=0.8, seed=seed,
+                          weightCol="weight").fit(rows.where(F.lit(few) | (F.col("place") % 4 > 0)).coalesce(4))
+    held = model.transform(rows.where(F.lit(few) | (F.col("place") % 4 == 0))).select(
+        "label", "weight", vector_to_array("probability")[1].alias("raw")).coalesce(1)
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight").fit(held)
     return ToxicityModel(markers[-1], model, calibration, 0.0)
