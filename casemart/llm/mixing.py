@@ -101,9 +101,11 @@ def apply_mix(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col:
     Rows that share id, source and text are taken equally often.
     """
     taken = saved(mix(docs, seed, id_col, text_col, source_col).groupBy(
-        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("digest").alias("_digest")).agg(
-        F.round(F.avg("copies")).cast("int").alias("_copies")).where("_copies > 0"), "taken")
-    same = (docs[id_col].eqNullSafe(F.col("_id")) & docs[source_col].eqNullSafe(F.col("_source"))
-            & (F.xxhash64(text_or_empty(text_col)) == F.col("_digest")))
-    found = docs.join(maybe_broadcast(taken, taken.count()), same)
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs["*"])
+        F.col(id_col).alias("at"), F.col(source_col).alias("from"), F.col("digest").alias("of")).agg(
+        F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0"), "taken")
+    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                        F.xxhash64(text_or_empty(text_col)).alias("digest"))
+    same = (F.col("id").eqNullSafe(F.col("at")) & F.col("source").eqNullSafe(F.col("from"))
+            & (F.col("digest") == F.col("of")))
+    found = whole.join(maybe_broadcast(taken, taken.count()), same)
+    return found.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

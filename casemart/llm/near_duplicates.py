@@ -9,8 +9,12 @@ done on *distinct sets*: exact copies share a digest and are one node.
     of differing bits of two sketches estimates a high similarity precisely,
     so most candidates that share little are dropped before any text moves.
 3.  What remains falls into small families.  The texts of a family meet once
-    and pairs are confirmed on their full sets.  Large families are cut into
-    blocks, and every pair of blocks is compared in a task of its own.
+    and pairs are confirmed on their full sets.
+
+Large families are cut into blocks.  Every member first meets those of one
+block, which connects nearly all members of a group of near copies.  Only
+members that stay outside the largest part then meet all others, so that no
+pair of unconnected members is left out.
 
 With the default bands a pair at the threshold escapes with probability below
 1 in 10,000, a pair at 0.8 below 1 in a million.
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm.components import connected
 from casemart.llm.hashing import mix, shingles, word_hashes
-from casemart.llm.tables import groups, saved, text_or_empty
+from casemart.llm.tables import groups, look_up, saved, text_or_empty
 from casemart.operators.lookups import maybe_broadcast
 
 SHINGLE_WORDS = 5
@@ -105,14 +109,14 @@ def sign(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
                        signature(text_or_empty(text_col)).alias("s")).select("id", "digest", "s.*")
 
 
-def _links(of: list[np.ndarray], close: np.ndarray) -> np.ndarray:
+def _links(of: list[np.ndarray], close: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Label of every set: sets linked through pairs at the threshold share one.
 
     ``close[i]`` marks the sets that set i is compared with.  Pairs already
-    known to be connected are skipped.
+    known to be connected, by the labels given or found, are skipped.
     """
     n = len(of)
-    label = np.arange(n)
+    label = label.copy()
     sizes = np.array([len(s) for s in of])
     ends = np.cumsum(sizes)
     values, place = np.unique(np.concatenate(of), return_inverse=True)
@@ -133,16 +137,6 @@ def _links(of: list[np.ndarray], close: np.ndarray) -> np.ndarray:
     return label
 
 
-def _close(sketches: list[bytes], similarity: float) -> np.ndarray:
-    """Which pairs of sketches differ in no more bits than sets of this similarity do."""
-    bits = np.frombuffer(b"".join(sketches), dtype=np.uint64).reshape(len(sketches), -1)
-    most = differing_bits(similarity)
-    out = np.empty((len(bits), len(bits)), dtype=bool)
-    for i, row in enumerate(bits):
-        out[i] = np.bitwise_count(bits ^ row).sum(axis=1, dtype=np.int64) <= most
-    return out
-
-
 def _stars(nodes: np.ndarray, label: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
     """An edge from every node to the first node of its label."""
     first: dict[int, bytes] = {}
@@ -153,21 +147,50 @@ def _stars(nodes: np.ndarray, label: np.ndarray) -> Iterator[tuple[bytes, bytes]
             first[at] = node
 
 
-def _in_cells(members: DataFrame, group: str) -> DataFrame:
-    """Deal the members of each group into cells of bounded size that cover all its pairs.
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """(family, n, ``name``): members of each family, and how many blocks of bounded size they fill."""
+    filled = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    return saved(members.groupBy("family").agg(F.count(F.lit(1)).alias("n"), filled.alias(name)), "blocks")
+
 
-    ``members`` has (group, node, n_shingles) without repeats.  A group of one
-    block is one cell.  Otherwise its nodes are dealt into blocks by hash, and
-    each pair of blocks is a cell.
+def _linked(members: DataFrame, attach: Callable, find: Callable) -> DataFrame:
+    """(node, component) of the members that ``find`` links to others of their family.
+
+    ``members`` has (family, node, n_shingles) without repeats.  They meet in
+    cells of at most two blocks; ``attach`` adds what ``find`` compares.
     """
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("total"))
-    blocks = sizes.where("n > 1").select(
-        group, F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("total") / BLOCK_SHINGLES)).alias("blocks"))
-    dealt = members.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return dealt.withColumn("other", other).select(
-        F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node")
+    blocks = _blocks(members, "blocks").where("n > 1").drop("n")
+    dealt = saved(look_up(members, blocks, "family").where("blocks is not null").withColumn(
+        "block", F.pmod(F.xxhash64("node"), "blocks")), "dealt")
+    # The first block meets each of the others; a family of one block meets itself.
+    zero = F.lit(0).cast("long")
+    meets = F.when(F.col("block") > 0, F.array("block")).otherwise(F.sequence(zero, F.col("blocks") - 1))
+    cells = dealt.withColumn("other", F.explode(meets)).select(
+        F.xxhash64("family", "other").alias("cell"), "node", (F.col("block") > 0).alias("side"),
+        F.col("node").alias("label"))
+    links = saved(connected(_per_cell(attach(cells), find)), "links")
+    if blocks.where("blocks > 1").isEmpty():
+        return links
+
+    # In families of several blocks, members outside the largest part meet all others.
+    known = look_up(dealt.where("blocks > 1"), links, "node").withColumn("label", F.coalesce("component", "node"))
+    known = saved(known.drop("component"), "known")
+    parts = known.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("family").agg(
+        F.max_by("label", F.struct("n", "label")).alias("largest"))
+    left = saved(look_up(known, parts, "family").where("block > 0 and label <> largest").drop("largest"), "left")
+    if left.isEmpty():
+        return links
+    left_blocks = _blocks(left, "left_blocks").drop("n")
+    left = look_up(left, left_blocks, "family").withColumn(
+        "left_block", F.pmod(F.xxhash64("node", F.lit(1)), "left_blocks"))
+    every = look_up(known, left_blocks, "family").where("left_blocks is not null")
+    cell = F.xxhash64("family", "left_block", "block").alias("cell")
+    cells = left.withColumn("block", F.explode(F.sequence(zero, F.col("blocks") - 1))).select(
+        cell, "node", F.lit(True).alias("side"), "label").unionByName(
+        every.withColumn("left_block", F.explode(F.sequence(zero, F.col("left_blocks") - 1))).select(
+            cell, "node", F.lit(False).alias("side"), "label"))
+    again = _per_cell(attach(cells), find)
+    return connected(again.unionByName(links.select(F.col("node").alias("u"), F.col("component").alias("v"))))
 
 
 def _per_cell(rows: DataFrame, find: Callable) -> DataFrame:
@@ -186,9 +209,25 @@ def _per_cell(rows: DataFrame, find: Callable) -> DataFrame:
     return rows.repartition("cell").sortWithinPartitions("cell", "node").mapInPandas(run, "u binary, v binary")
 
 
+def _close(cell: pd.DataFrame, sketches: list[bytes]) -> np.ndarray:
+    """Which pairs of a cell have sketches that differ no more than those of similar sets do.
+
+    Where a cell has two sides, only pairs across them count.
+    """
+    bits = np.frombuffer(b"".join(sketches), dtype=np.uint64).reshape(len(sketches), -1)
+    side = cell["side"].to_numpy(dtype=bool)
+    most = differing_bits(SKETCH_SIMILARITY)
+    out = np.empty((len(bits), len(bits)), dtype=bool)
+    for i, row in enumerate(bits):
+        out[i] = np.bitwise_count(bits ^ row).sum(axis=1, dtype=np.int64) <= most
+        if side.any() and not side.all():
+            out[i] &= side != side[i]
+    return out
+
+
 def _similar_sketches(cell: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
     nodes = cell["node"].to_numpy()
-    close = _close(cell["sketch"].tolist(), SKETCH_SIMILARITY)
+    close = _close(cell, cell["sketch"].tolist())
     label = np.full(len(nodes), -1)
     for start in range(len(nodes)):
         if label[start] < 0:
@@ -208,8 +247,9 @@ def _confirmed(cell: pd.DataFrame) -> Iterator[tuple[bytes, bytes]]:
     of, cell = [s for s, r in zip(of, right) if r], cell[right]
     if not of:
         return iter(())
-    close = _close([odd_sketch(minhashes(s)) for s in of], SKETCH_SIMILARITY)
-    return _stars(cell["node"].to_numpy(), _links(of, close))
+    close = _close(cell, [odd_sketch(minhashes(s)) for s in of])
+    known = pd.factorize(cell["label"])[0]
+    return _stars(cell["node"].to_numpy(), _links(of, close, known))
 
 
 def _linked_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -221,26 +261,28 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     keyed = some.select(F.explode("bands").alias("band"), "node", "n_shingles")
     buckets = keyed.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     gathered = keyed.join(buckets.where("hub <> last").select("band", "hub"), "band")
-    candidates = saved(gathered.select("hub", "node", "n_shingles").distinct(), "candidates")
+    candidates = saved(gathered.select(F.col("hub").alias("family"), "node", "n_shingles").distinct(), "candidates")
 
     sketches = some.groupBy("node").agg(F.first("sketch").alias("sketch"))
-    families = connected(_per_cell(_in_cells(candidates, "hub").join(sketches, "node"), _similar_sketches))
-    families = saved(families, "families")
+    families = _linked(candidates, lambda cells: cells.join(sketches, "node"), _similar_sketches)
+    families = saved(families.withColumnRenamed("component", "family"), "families")
 
     # One text of every set that has a similar one.
     wanted = saved(families.join(some.groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")), "node"), "wanted")
-    cells = _in_cells(wanted.select("component", "node", "n_shingles"), "component")
-    needed = saved(cells.join(wanted.select("node", F.col("id").alias("at")), "node"), "needed")
-    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(
-        maybe_broadcast(needed, needed.count()), F.col("id").eqNullSafe(F.col("at"))).drop("id", "at")
-    links = connected(_per_cell(texts, _confirmed))
-
-    labelled = signed.select("id", "digest", "n_shingles", "node").join(links, "node", "left").withColumn(
+        F.min("id").alias("at"), F.first("n_shingles").alias("n_shingles")), "node"), "wanted")
+
+    def with_texts(cells: DataFrame) -> DataFrame:
+        needed = saved(cells.join(wanted.select("node", "at"), "node"), "needed")
+        texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+        return texts.join(maybe_broadcast(needed, needed.count()), F.col("id").eqNullSafe(F.col("at"))).drop("id", "at")
+
+    links = _linked(wanted.select("family", "node", "n_shingles"), with_texts, _confirmed)
+
+    labelled = look_up(signed.select("id", "digest", "n_shingles", "node"), links, "node").withColumn(
         "component", F.coalesce("component", "node"))
     labelled = saved(labelled, "labelled")
     least = labelled.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
-    return labelled.join(least, "component", "left").select(
+    return look_up(labelled, least, "component").select(
         "id", "digest", "n_shingles", "component",
         F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
@@ -268,15 +310,15 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     rows = saved(_linked_rows(docs, id_col, text_col).where("component is not null"), "linked")
     first = rows.groupBy("component").agg(F.min(F.struct(F.coalesce(
         F.col("id").isNull(), F.lit(True)), "id", "digest")).alias("first"))
-    marked = rows.join(first, "component").withColumn("stays", F.col("id").eqNullSafe(F.col("first.id"))
-                                                      & (F.col("digest") == F.col("first.digest")))
-    by_row = marked.groupBy("id", "digest").agg(F.first("stays").alias("stays"), F.count(F.lit(1)).alias("repeats"))
+    marked = look_up(rows, first, "component").withColumn(
+        "stays", F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest")))
+    by_row = marked.groupBy(F.col("id").alias("at"), F.col("digest").alias("of")).agg(
+        F.first("stays").alias("stays"), F.count(F.lit(1)).alias("repeats"))
     # Only rows that go, and rows that stay but occur more than once, need a look-up.
-    special = saved(by_row.where("not stays or repeats > 1"), "dropped")
-    text = F.xxhash64(text_or_empty(text_col))
-    met = docs.join(maybe_broadcast(special.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "stays"),
-                                    special.count()),
-                    docs[id_col].eqNullSafe(F.col("_id")) & (text == F.col("_digest")), "left")
-    single = met.where("_digest is null").select(docs["*"])
-    repeated = met.where("stays").dropDuplicates(["_id", "_digest"]).select(docs["*"])
-    return single.unionByName(repeated)
+    special = saved(by_row.where("not stays or repeats > 1").drop("repeats"), "dropped")
+    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                        F.xxhash64(text_or_empty(text_col)).alias("digest"))
+    met = whole.join(maybe_broadcast(special, special.count()),
+                     F.col("id").eqNullSafe(F.col("at")) & (F.col("digest") == F.col("of")), "left")
+    single = met.where("of is null").select("row.*")
+    return single.unionByName(met.where("stays").dropDuplicates(["at", "of"]).select("row.*"))

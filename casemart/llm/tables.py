@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casemart.session import scratch_path
 
+FREQUENT_KEYS = 1000
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -26,6 +27,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def look_up(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the other columns of ``values``, which holds each ``key`` once; null where it has none.
+
+    A key that holds over a thousandth of the rows would fill one task of a
+    shuffled join.  There are fewer than a thousand such keys, so their values
+    are broadcast.  Null keys go with them, as they find nothing.
+    """
+    total = rows.count()
+    often = saved(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") * FREQUENT_KEYS > total).select(key, F.lit(True).alias("is_frequent")), "frequent-keys")
+    marked = rows.join(F.broadcast(often), key, "left")
+    apart = F.coalesce("is_frequent", F.col(key).isNull())
+    few = values.join(F.broadcast(often), key, "left_semi")
+    return marked.where(apart).drop("is_frequent").join(F.broadcast(few), key, "left").unionByName(
+        marked.where(~apart).drop("is_frequent").join(values, key, "left"))
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
