@@ -14,16 +14,21 @@ from casemart.llm import jobs, mixing, near_duplicates, packing, quality, token_
 from casemart.llm.tables import read, saved
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """The texts, with all columns apart in ``row``, where no new column can replace one."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = jobs.fit_toxicity(docs, read(spark, folder, "labels"))
-    return model.score(docs).where(F.col("score") < jobs.DECISION).select(*docs.columns)
+    return model.score(whole(docs)).where(F.col("score") < jobs.DECISION).select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules do not reject."""
     rules = jobs.fit_quality(docs, read(spark, folder, "labels"))
-    return quality.score(docs, rules).where(F.col("score") >= jobs.DECISION).select(*docs.columns)
+    return quality.score(whole(docs), rules).where(F.col("score") >= jobs.DECISION).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
