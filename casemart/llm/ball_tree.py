@@ -5,7 +5,9 @@ gets a ball tree.  No vector inside a ball scores above the query's product
 with the centre plus the query's length times the radius.  Balls wait in a heap
 by that bound, and the search of a shard ends when the best bound left cannot
 beat the current k-th score.  Each query is first searched in its own shard;
-the k-th score found there starts the search of all others.
+the k-th score found there starts its search of all others.  The trees go to
+their tasks once, several to each, and the queries follow.  Within a task the
+k-th score passes on from tree to tree as it improves.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from casemart.llm.tables import groups, saved
 
 SHARD_VECTORS = 8192
 LEAF_VECTORS = 64
+# Trees that one task holds together, and queries that travel in one row.
+TASK_TREES = 4
+ROW_QUERIES = 16
 SCALE = 256
 
 
@@ -124,35 +129,44 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5, id_col: str =
         for shard in groups(batches, ["size", "shard"]):
             stacked = np.array(shard["vector"].tolist(), dtype=np.int64).reshape(len(shard), -1)
             tree = BallTree(shard["row"].to_numpy(), shard["id"].to_numpy(), stacked)
-            asks = shard["asks"].to_numpy(dtype=bool)
-            asked = (shard["row"].to_numpy()[asks], shard["id"].to_numpy()[asks], stacked[asks])
-            found = [tree.search(row, query, k, None) for row, _, query in zip(*asked)]
-            floors = [min(f)[0] if len(f) == k else None for f in found]
-            yield pd.DataFrame({"size": shard["size"].iloc[:1], "shard": shard["shard"].iloc[:1],
-                                "tree": [pickle.dumps(tree)], "queries": [pickle.dumps((*asked, floors, found))]})
-
-    trees = saved(dealt.select("size", "shard", "row", "id", "vector", "asks").repartition("size", "shard")
+            asks = np.flatnonzero(shard["asks"].to_numpy(dtype=bool))
+            rows, ids = shard["row"].to_numpy(), shard["id"].to_numpy()
+            floors = [min(found)[0] if len(found := tree.search(rows[i], stacked[i], k, None)) == k else None
+                      for i in asks.tolist()]
+            blocks = [pickle.dumps((rows[some], ids[some], stacked[some], floors[at: at + ROW_QUERIES]))
+                      for at in range(0, len(asks), ROW_QUERIES) for some in [asks[at: at + ROW_QUERIES]]]
+            yield pd.DataFrame({"size": shard["size"].iloc[0], "shard": shard["shard"].iloc[0],
+                                "is_tree": [True, *[False] * len(blocks)], "data": [pickle.dumps(tree), *blocks]})
+
+    built = saved(dealt.select("size", "shard", "row", "id", "vector", "asks").repartition("size", "shard")
                   .sortWithinPartitions("size", "shard", "row")
-                  .mapInPandas(build, "size int, shard long, tree binary, queries binary"), "trees")
+                  .mapInPandas(build, "size int, shard long, is_tree boolean, data binary"), "trees")
 
-    # The queries of every shard, as one block, visit every other shard once.
-    places = trees.select("size", F.col("shard").alias("to"))
-    visits = trees.select("size", "shard", "queries").join(places, "size")
-    targets = trees.select("size", F.col("shard").alias("to"), "tree")
+    # Every row of queries visits every group of trees once, and each tree is sent once.
+    to = F.explode(F.when(F.col("is_tree"), F.array(F.floor(F.col("shard") / TASK_TREES))).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.lit((shards - 1) // TASK_TREES).cast("long"))))
+    visits = built.select("size", to.alias("to"), "is_tree", "data").repartition("size", "to").sortWithinPartitions(
+        "size", "to", F.desc("is_tree"))
 
     def visit(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        here, trees = None, []
         for batch in batches:
             out = []
-            for shard, to, blob, queries_blob in zip(batch["shard"], batch["to"], batch["tree"], batch["queries"]):
-                rows, ids, asked, floors, found = pickle.loads(queries_blob)
-                if shard != to:
-                    tree = pickle.loads(blob)
-                    found = [tree.search(-1, q, k, f) for q, f in zip(asked, floors)]
-                out += [(row, i, vec_id, score) for row, i, best in zip(rows.tolist(), ids.tolist(), found)
-                        for score, vec_id in best]
+            for size, to, is_tree, data in zip(batch["size"], batch["to"], batch["is_tree"], batch["data"]):
+                if (size, to) != here:
+                    here, trees = (size, to), []
+                if is_tree:
+                    trees.append(pickle.loads(data))
+                    continue
+                for row, query_id, query, floor in zip(*pickle.loads(data)):
+                    best: list[tuple[int, int]] = []
+                    for tree in trees:
+                        best = sorted(best + tree.search(row, query, k, floor), key=lambda f: (-f[0], f[1]))[:k]
+                        if len(best) == k:
+                            floor = best[-1][0]
+                    out += [(row, query_id, vec_id, score) for score, vec_id in best]
             yield pd.DataFrame(out, columns=["row", "query_id", "vec_id", "score"])
 
-    found = visits.repartition("size", "to", "shard").join(targets, ["size", "to"]).select(
-        "shard", "to", "tree", "queries").mapInPandas(visit, "row long, query_id long, vec_id long, score long")
+    found = visits.mapInPandas(visit, "row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -90,3 +90,15 @@ def test_state_is_carried_over_windows():
     net = ClassFactoredGru(5, np.ones(20), np.ones(3), hidden=4)
     texts = [np.random.default_rng(i).integers(0, 23, n) for i, n in enumerate((3, 50, 0, 17))]
     assert net.score_texts(texts, steps=7) == pytest.approx(net.score_texts(texts, together=1, steps=1000), abs=1e-3)
+
+
+def test_each_tree_is_sent_once(spark, monkeypatch):
+    monkeypatch.setattr(ball_tree, "SHARD_VECTORS", 50)
+    written = {}
+    saved = ball_tree.saved
+    monkeypatch.setattr(ball_tree, "saved", lambda df, name: written.setdefault(name, saved(df, name)))
+    vectors = np.random.default_rng(3).normal(size=(1000, 4))
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = ball_tree.top_products(df, F.col("vec_id") % 50 == 0)
+    assert found.count() == 100
+    assert written["trees"].where("is_tree").count() <= 21
