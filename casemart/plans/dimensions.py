@@ -37,7 +37,7 @@ UNKNOWN_MEMBERS: dict[str, dict[str, str]] = {
 }
 
 
-def _with_profile_band(staged: DataFrame) -> DataFrame:
+def with_profile_band(staged: DataFrame) -> DataFrame:
     """Staged rows with ``faixa_etaria``, the lenient band, parsed once per row."""
     return staged.withColumn("_idade", decimal_value(F.col(AGE_COL))).withColumn(
         "faixa_etaria", lenient_band_of(F.col("_idade"))
@@ -52,7 +52,7 @@ def dimension_candidates(staged: DataFrame) -> DataFrame:
     than once per task.  Select one dimension's rows with :func:`candidates_of`.
     """
     como = [F.col(s).alias(d) for s, d in zip(COMORBIDITY_COLS, COMORBIDITY_DIM_COLS)]
-    base = _with_profile_band(staged).select(
+    base = with_profile_band(staged).select(
         F.col(TOWN_COL).alias("municipio"), *como, "faixa_etaria", F.col(SEX_COL).alias("sexo"),
     )
     sets = [["municipio"], list(COMORBIDITY_DIM_COLS), ["faixa_etaria", "sexo"]]
@@ -85,7 +85,7 @@ def comorbidity_candidates(staged: DataFrame) -> DataFrame:
 
 
 def profile_candidates(staged: DataFrame) -> DataFrame:
-    return _with_profile_band(staged).select("faixa_etaria", F.col(SEX_COL).alias("sexo"))
+    return with_profile_band(staged).select("faixa_etaria", F.col(SEX_COL).alias("sexo"))
 
 
 CANDIDATES = {

@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -46,12 +47,12 @@ from casemart.vocabulary import (
     USED_COLS,
 )
 
-_TYPES = {"int": IntegerType(), "bigint": LongType(), "string": StringType(), "date": DateType(),
-          "timestamp": TimestampType()}
+_TYPES = {"boolean": BooleanType(), "int": IntegerType(), "bigint": LongType(), "string": StringType(),
+          "date": DateType(), "timestamp": TimestampType()}
 
 
 def schema_of(spec: str) -> StructType:
-    """A flat schema from ``"name type, name type"`` (types: int, bigint, string, date, timestamp)."""
+    """A flat schema from ``"name type, name type"`` (types: boolean, int, bigint, string, date, timestamp)."""
     fields = []
     for item in spec.split(","):
         name, kind = item.split()

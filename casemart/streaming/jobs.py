@@ -9,6 +9,8 @@ restarts.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,10 @@ from pyspark.sql.types import StructType
 
 from casemart.functions.dates import date_key, parse_strict_dmy
 from casemart.functions.text import clean_text, equals_flag, null_missing_tokens
-from casemart.operators.aggregates import top_k
+from casemart.operators.aggregates import top_k, unpivot_row
 from casemart.operators.lookups import maybe_broadcast
 from casemart.plans.calendar import missing_days
-from casemart.plans.dimensions import dimension_candidates, merge_dimension
+from casemart.plans.dimensions import dimension_candidates, merge_dimension, with_profile_band
 from casemart.plans.fact import build_fact, with_lookup_columns, year_of_key
 from casemart.plans.staging import stage_notifications
 from casemart.sources.raw import canonical
@@ -41,6 +43,7 @@ from casemart.vocabulary import (
     FACT,
     FILE_COL,
     LINE_COL,
+    NO,
     OUTCOME_COL,
     RECEIVED_COL,
     SEX_COL,
@@ -71,7 +74,7 @@ def start_monthly_counts(lines: DataFrame, out: str, checkpoint: str, available_
     month = F.format_string("%04d-%02d", (F.col("sk_data_notificacao") / 10000).cast("int"),
                             ((F.col("sk_data_notificacao") / 100) % 100).cast("int"))
     agg = keyed.groupBy(month.alias("ano_mes")).agg(F.count(F.lit(1)).alias("notificacoes"))
-    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now, output_mode="complete")
+    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
 
 
 def monthly_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -92,7 +95,7 @@ def start_kpis_by_year(lines: DataFrame, out: str, checkpoint: str, available_no
     agg = cleaned.groupBy("ano").agg(
         F.count(F.lit(1)).alias("notificacoes"), F.sum("c").cast("long").alias("confirmados"),
         F.sum("o").cast("long").alias("obitos"))
-    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now, output_mode="complete")
+    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
 
 
 def kpis_by_year(spark: SparkSession, out: str) -> DataFrame:
@@ -109,12 +112,11 @@ def start_municipality_counts(lines: DataFrame, out: str, checkpoint: str,
     town = null_missing_tokens(F.col(TOWN_COL))
     agg = lines.where(town.isNotNull()).groupBy(town.alias("municipio")).agg(
         F.count(F.lit(1)).alias("notificacoes"))
-    writer = sinks.keyed_writer(out, TOWN_COUNTS_SCHEMA, ["municipio"])
-    return sinks.start(agg, writer, checkpoint, available_now=available_now)
+    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
 
 
 def top_municipalities(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
-    return top_k(sinks.latest(spark, out, TOWN_COUNTS_SCHEMA, ["municipio"]), "notificacoes", k, ["municipio"])
+    return top_k(sinks.newest(spark, out, TOWN_COUNTS_SCHEMA), "notificacoes", k, ["municipio"])
 
 
 # -- first arrival of location members ----------------------------------------
@@ -127,12 +129,11 @@ def start_first_seen_municipalities(lines: DataFrame, out: str, checkpoint: str,
     staged = lines.select(clean_text(F.col(TOWN_COL)).alias("municipio"), F.col(RECEIVED_COL))
     agg = staged.where(F.col("municipio") != F.lit(UNKNOWN)).groupBy("municipio").agg(
         F.min(RECEIVED_COL).alias("primeiro_recebido_em"), F.count(F.lit(1)).alias("linhas"))
-    writer = sinks.keyed_writer(out, FIRST_SEEN_SCHEMA, ["municipio"])
-    return sinks.start(agg, writer, checkpoint, available_now=available_now)
+    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
 
 
 def first_seen_municipalities(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.latest(spark, out, FIRST_SEEN_SCHEMA, ["municipio"])
+    return sinks.newest(spark, out, FIRST_SEEN_SCHEMA)
 
 
 # -- deliveries against the manifest ------------------------------------------
@@ -145,16 +146,14 @@ def start_delivery_counts(lines: DataFrame, out: str, checkpoint: str,
     total = lines.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("linhas"))
     distinct = lines.dropDuplicates([FILE_COL, LINE_COL]).groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("linhas"))
     return tuple(
-        sinks.start(counts, sinks.keyed_writer(f"{out}/{name}", DELIVERY_SCHEMA, [FILE_COL]), f"{checkpoint}/{name}",
-                    available_now=available_now)
+        sinks.start(counts, sinks.batch_writer(f"{out}/{name}"), f"{checkpoint}/{name}", available_now=available_now)
         for name, counts in (("linhas", total), ("distintas", distinct)))
 
 
 def delivery_check(spark: SparkSession, out: str, manifest: DataFrame, manifest_rows: int) -> DataFrame:
     """Files with lines so far, against the manifest (a static table with one row per file)."""
-    total = sinks.latest(spark, f"{out}/linhas", DELIVERY_SCHEMA, [FILE_COL])
-    distinct = sinks.latest(spark, f"{out}/distintas", DELIVERY_SCHEMA, [FILE_COL]).withColumnRenamed(
-        "linhas", "linhas_distintas")
+    total = sinks.newest(spark, f"{out}/linhas", DELIVERY_SCHEMA)
+    distinct = sinks.newest(spark, f"{out}/distintas", DELIVERY_SCHEMA).withColumnRenamed("linhas", "linhas_distintas")
     counts = total.join(distinct, FILE_COL, "left")
     listed = maybe_broadcast(manifest.select(FILE_COL, RECEIVED_COL, F.col("linhas_declaradas").cast("long"),
                                              F.lit(True).alias("listado")), manifest_rows)
@@ -167,6 +166,44 @@ def delivery_check(spark: SparkSession, out: str, manifest: DataFrame, manifest_
     )
 
 
+# -- lines without a dimension member ------------------------------------------
+KEY_CASES_SCHEMA = schema_of(
+    "sem_data boolean, sem_local boolean, sem_como boolean, faixa_estrita string, faixa_etaria string, sexo string, "
+    "linhas bigint")
+
+
+def start_unknown_keys(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Lines by what decides their dimension keys.
+
+    Every municipality and comorbidity combination becomes a member with its
+    first line, so only the unknown members themselves lack a key.  A profile
+    is looked up by the strict age band but becomes a member by the lenient
+    one, perhaps on a later line; both are kept, and judged when read.
+    """
+    cleaned = canonical(lines, USED_COLS).select(*[clean_text(F.col(c)).alias(c) for c in USED_COLS])
+    profiled = with_profile_band(with_lookup_columns(cleaned))
+    agg = profiled.groupBy(
+        (F.col("sk_data_notificacao") == -1).alias("sem_data"), (F.col(TOWN_COL) == UNKNOWN).alias("sem_local"),
+        reduce(and_, [F.col(c) == NO for c in COMORBIDITY_COLS]).alias("sem_como"),
+        F.col("_faixa_estrita").alias("faixa_estrita"), "faixa_etaria", F.col(SEX_COL).alias("sexo"),
+    ).agg(F.count(F.lit(1)).alias("linhas"))
+    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
+
+
+def unknown_key_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Lines so far per key column that no member but the unknown one answers, with the members there now are."""
+    cases = sinks.newest(spark, out, KEY_CASES_SCHEMA)
+    members = cases.select(F.col("faixa_etaria").alias("faixa_estrita"), "sexo").distinct().withColumn(
+        "membro", F.col("faixa_estrita").eqNullSafe(UNKNOWN) & F.col("sexo").eqNullSafe(UNKNOWN))
+    judged = cases.join(members, ["faixa_estrita", "sexo"], "left").withColumn(
+        "sem_perfil", F.coalesce("membro", F.lit(True)))
+    keys = {"sk_data_notificacao": "sem_data", "sk_local": "sem_local", "sk_perfil": "sem_perfil",
+            "sk_como": "sem_como"}
+    wide = judged.agg(*[F.coalesce(F.sum(F.when(F.col(case), F.col("linhas"))), F.lit(0)).cast("long").alias(key)
+                        for key, case in keys.items()])
+    return unpivot_row(wide, list(keys), "chave", "linhas")
+
+
 # -- re-delivered lines -------------------------------------------------------
 def start_dedupe_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Each (arquivo, linha) once, whenever its copies arrive; exactly-once Parquet output."""
@@ -271,6 +308,7 @@ def run_to_end(*queries: StreamingQuery) -> None:
 __all__ = [
     "read_lines", "start_monthly_counts", "monthly_counts", "start_kpis_by_year", "kpis_by_year",
     "start_municipality_counts", "top_municipalities", "start_first_seen_municipalities",
-    "first_seen_municipalities", "start_delivery_counts", "delivery_check", "start_dedupe_lines",
+    "first_seen_municipalities", "start_delivery_counts", "delivery_check", "start_unknown_keys",
+    "unknown_key_counts", "start_dedupe_lines",
     "dedupe_lines", "start_load_fact", "loaded_lines", "run_to_end", "DATE_COL", "RECEIVED_COL",
 ]

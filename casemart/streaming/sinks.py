@@ -3,27 +3,20 @@
 Each micro-batch's rows go to ``<out>/lote=<batch id>/tentativa=<attempt id>``.
 A batch that is replayed after a failure writes a second attempt with the same
 rows (the source replays the same files for the same batch id), and readers use
-one finished attempt per batch; nothing is ever overwritten.  Results that are
-updated key by key are folded into a full copy at intervals, so that reading
-them stays cheap however long the stream has run.
+one finished attempt per batch; nothing is ever overwritten.  Aggregates are
+written whole by every batch, so that readers need the newest one only.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from casemart.sources import fs
 
-# Batches between two full copies of a keyed result, and the copies' folder.
-FOLD_EVERY = 20
-FULL = "completo"
-
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,20 +36,8 @@ def batch_writer(out: str):
     return write
 
 
-def keyed_writer(out: str, schema: StructType, keys: Sequence[str]):
-    """Like :func:`batch_writer`; every ``FOLD_EVERY`` batches it also writes the current value of all keys."""
-    write = batch_writer(out)
-
-    def write_and_fold(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
-        if (batch_id + 1) % FOLD_EVERY == 0:
-            batch_writer(f"{out}/{FULL}")(latest(batch.sparkSession, out, schema, keys), batch_id)
-
-    return write_and_fold
-
-
 def start(stream: DataFrame, writer, checkpoint: str, name: str | None = None,
-          available_now: bool = True, output_mode: str = "update") -> StreamingQuery:
+          available_now: bool = True, output_mode: str = "complete") -> StreamingQuery:
     """Start ``stream`` into a ``foreachBatch`` writer with its checkpoint.
 
     With ``available_now`` the query processes what has arrived (in as many
@@ -99,18 +80,3 @@ def newest(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The rows of the last batch, for results that every batch writes whole."""
     attempts = finished(spark, out)
     return _read(spark, out, schema, [attempts[max(attempts)]] if attempts else []).drop("lote")
-
-
-def latest(spark: SparkSession, out: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Current value of every key: its row from the latest batch that updated it.
-
-    Only the newest full copy and the batches after it are read.
-    """
-    copies = finished(spark, f"{out}/{FULL}")
-    folded = max(copies, default=-1)
-    rows = _read(spark, out, schema, [path for batch, path in finished(spark, out).items() if batch > folded])
-    if copies:
-        rows = rows.unionByName(_read(spark, f"{out}/{FULL}", schema, [copies[folded]]))
-    values = F.struct(*[c for c in schema.names if c not in keys])
-    current = rows.groupBy(*keys).agg(F.max_by(values, F.col("lote")).alias("_values"))
-    return current.select(*keys, "_values.*").select(*schema.names)

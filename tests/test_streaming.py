@@ -91,22 +91,49 @@ def test_unfinished_attempts_are_not_read(spark, scratch, cut_short, whole):
     full = [(f"2021-{m:02d}", m) for m in range(1, 11)]
     spark.createDataFrame(full, schema).write.parquet(f"{out}/lote=0/tentativa={whole}")
     assert rows(stream.monthly_counts(spark, out)) == full
-    assert rows(sinks.latest(spark, out, schema, ["ano_mes"])) == full
-
-
-def test_keyed_results_read_few_batches(spark, scratch, monkeypatch):
-    monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
-    out, schema = scratch("folded"), stream.TOWN_COUNTS_SCHEMA
-    write = sinks.keyed_writer(out, schema, ["municipio"])
-    for batch in range(8):
-        # Town "b" is updated by the first batch only, "a" by all; a null name is a key too.
-        changed = [("a", batch + 1)] + ([("b", 7), (None, 5)] if batch == 0 else [])
-        write(spark.createDataFrame(changed, schema).coalesce(1), batch)
-    write(spark.createDataFrame([("a", 8)], schema).coalesce(1), 7)
-    current = sinks.latest(spark, out, schema, ["municipio"])
-    assert {tuple(r) for r in current.collect()} == {("a", 8), ("b", 7), (None, 5)}
-    batches = {f.rsplit("/tentativa=", 1)[0].rsplit("/", 1)[1] for f in current.inputFiles()}
-    assert batches == {"lote=5", "lote=6", "lote=7"}
+    assert rows(sinks.newest(spark, out, schema)) == full
+
+
+def test_rankings_first_arrivals_and_unknown_keys_survive_restart(spark, data_dir, deliveries, scratch):
+    raw, parts = deliveries
+    landing = scratch("landing")
+    starts = {stream.start_municipality_counts: "towns", stream.start_first_seen_municipalities: "first",
+              stream.start_unknown_keys: "keys", stream.start_delivery_counts: "files"}
+    places = {name: (scratch(f"{name}-out"), scratch(f"{name}-ckpt")) for name in starts.values()}
+    for i, part in enumerate(parts):
+        _land(part, landing, i)
+        if i > 0:
+            for start, name in starts.items():
+                query = start(stream.read_lines(spark, landing, raw.schema), *places[name])
+                stream.run_to_end(*query if isinstance(query, tuple) else [query])
+    folder = os.path.join(data_dir, "sf0.001")
+    found = stream.top_municipalities(spark, places["towns"][0])
+    assert found.collect() == jobs.flat_top_municipalities(spark, folder).collect()
+    assert rows(stream.unknown_key_counts(spark, places["keys"][0])) == rows(jobs.unknown_key_counts(spark, folder))
+    staged = jobs.star_tables(spark, folder)["stg_microdados"].where("Municipio <> 'DESCONHECIDO'")
+    first = stream.first_seen_municipalities(spark, places["first"][0])
+    assert rows(first.select("municipio", "linhas")) == rows(staged.groupBy("Municipio").count())
+    earliest = raw.agg(F.min("recebido_em")).first()[0]
+    assert first.agg(F.min("primeiro_recebido_em")).first()[0] == earliest
+    manifest = spark.read.parquet(f"{folder}/entregas.parquet")
+    checked = stream.delivery_check(spark, places["files"][0], manifest, manifest.count())
+    assert rows(checked) == rows(jobs.delivery_line_check(spark, folder).where("linhas > 0"))
+
+
+def test_a_profile_that_comes_later_counts_as_known(spark, deliveries, scratch):
+    raw, _ = deliveries
+    # Made up for the test: "7,5" has no strict band, "75.0" has a lenient band only, and "75" needs that member.
+    line = raw.limit(1).drop("linha", "IdadeNaDataNotificacao", "Sexo").crossJoin(spark.createDataFrame(
+        [(1, "75", "Q"), (2, "75.0", "Q"), (3, "+75", "R"), (4, "075", "R")],
+        "linha long, IdadeNaDataNotificacao string, Sexo string")).select(*raw.columns)
+    landing, out, ckpt = scratch("landing"), scratch("out"), scratch("ckpt")
+    for i in range(1, 5):
+        line.where(F.col("linha") == i).coalesce(1).write.parquet(f"{landing}/entrega={i}")
+    stream.run_to_end(stream.start_unknown_keys(stream.read_lines(spark, landing, raw.schema), out, ckpt))
+    got = dict(map(tuple, stream.unknown_key_counts(spark, out).collect()))
+    wh = jobs.fresh_warehouse(spark, "late-profile")
+    loaded = jobs._load(spark, line, wh)
+    assert got == dict(map(tuple, jobs.star.unknown_key_counts(loaded.warehouse.tables(loaded.snapshot)).collect()))
 
 
 def test_fact_of_many_segments_is_one_scan(spark, scratch):
