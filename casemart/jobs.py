@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators.lookups import maybe_broadcast
 from casemart.operators.ordering import first_rows
-from casemart.plans import audits, estimates, flat, model, places, reports, star, surveillance
+from casemart.plans import audits, estimates, fact, flat, model, odds, outbreaks, places, reports, star, surveillance
 from casemart.plans.integrity import check_integrity as _check_integrity
 from casemart.plans.dimensions import merge_dimension
 from casemart.plans.load import load_warehouse as _load
@@ -393,6 +393,19 @@ def monthly_series_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
     return surveillance.monthly_series_vintages(raw_rows(spark, source_dir))
 
 
+def expected_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveillance.expected_monthly_totals(raw_rows(spark, source_dir))
+
+
+def outbreak_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = star_tables(spark, source_dir)[STAGING]
+    return outbreaks.outbreak_periods(fact.confirmed_days(staged), places.conform_municipality_names(staged))
+
+
+def comorbidity_death_odds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return odds.comorbidity_death_odds(star_tables(spark, source_dir))
+
+
 def conform_municipality_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return places.conform_municipality_names(_stage(raw_rows(spark, source_dir)))
 

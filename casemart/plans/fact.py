@@ -63,6 +63,14 @@ def with_lookup_columns(staged: DataFrame, start: _dt.date = CALENDAR_START,
     }).drop("_data", "_idade")
 
 
+def confirmed_days(staged: DataFrame) -> DataFrame:
+    """(municipio, data) of every staged row that is a confirmed case with a known date and municipality."""
+    found = with_lookup_columns(staged).where(
+        (F.col("flag_confirmado") == 1) & (F.col("sk_data_notificacao") > 0))
+    return found.select(F.col(TOWN_COL).alias("municipio"),
+                        F.to_date(F.col("sk_data_notificacao").cast("string"), "yyyyMMdd").alias("data"))
+
+
 def build_fact(
     staged: DataFrame,
     location: DataFrame, location_rows: int,

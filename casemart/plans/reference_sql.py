@@ -49,6 +49,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dw_daily_moving_average": surveillance_sql.DW_DAILY_MOVING_AVERAGE_SQL,
     "dw_dashboard_cube": surveillance_sql.DW_DASHBOARD_CUBE_SQL,
     "dw_expected_deaths": surveillance_sql.DW_EXPECTED_DEATHS_SQL,
+    "expected_monthly_totals": surveillance_sql.EXPECTED_MONTHLY_TOTALS_SQL,
     "monthly_series_vintages": surveillance_sql.MONTHLY_SERIES_VINTAGES_SQL,
     "conform_municipality_names": surveillance_sql.CONFORM_MUNICIPALITY_NAMES_SQL,
 }

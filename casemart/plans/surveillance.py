@@ -69,21 +69,55 @@ def dw_expected_deaths(tables: Tables) -> DataFrame:
         "municipio", "confirmados", "obitos", "obitos_esperados", ratio.alias("razao"))
 
 
+def arrivals(raw: DataFrame, delivery: str) -> DataFrame:
+    """(ano_mes, entrega, novas): rows of each known month by the UTC time of arrival, formatted by ``delivery``."""
+    dated = canonical(raw, (DATE_COL,)).select(
+        parse_strict_dmy(clean_text(F.col(DATE_COL))).alias("dia"),
+        F.date_format(F.to_utc_timestamp(RECEIVED_COL, F.current_timezone()), delivery).alias("entrega"))
+    return dated.where(date_key(F.col("dia")) > 0).groupBy(
+        F.date_format("dia", "yyyy-MM").alias("ano_mes"), "entrega").agg(F.count(F.lit(1)).alias("novas"))
+
+
 def monthly_series_vintages(raw: DataFrame) -> DataFrame:
     """The monthly series as it stood after each month of deliveries (months of arrival in UTC).
 
     A month of notification appears from its first delivery on; ``novas`` are
     the notifications that the month of delivery itself added.
     """
-    dated = canonical(raw, (DATE_COL,)).select(
-        parse_strict_dmy(clean_text(F.col(DATE_COL))).alias("dia"),
-        F.date_format(F.to_utc_timestamp(RECEIVED_COL, F.current_timezone()), "yyyy-MM").alias("mes_entrega"))
-    known = dated.where(date_key(F.col("dia")) > 0)
-    added = known.groupBy(F.date_format("dia", "yyyy-MM").alias("ano_mes"), "mes_entrega").agg(
-        F.count(F.lit(1)).alias("novas"))
+    added = arrivals(raw, "yyyy-MM").withColumnRenamed("entrega", "mes_entrega")
     deliveries = added.agg(F.collect_set("mes_entrega"))
     grid = added.groupBy("ano_mes").agg(F.min("mes_entrega").alias("first")).withColumn(
         "all", deliveries.scalar()).select("ano_mes", "first", F.explode("all").alias("mes_entrega"))
     full = grid.where("mes_entrega >= first").join(added, ["ano_mes", "mes_entrega"], "left").fillna(0, ["novas"])
     so_far = Window.partitionBy("ano_mes").orderBy("mes_entrega").rowsBetween(Window.unboundedPreceding, 0)
     return full.select("mes_entrega", "ano_mes", F.sum("novas").over(so_far).alias("notificacoes"), "novas")
+
+
+def expected_monthly_totals(raw: DataFrame) -> DataFrame:
+    """Notifications of each month so far, and how many there will be once late ones are in.
+
+    A delivery is a day on which rows arrived.  The growth from a month's k-th
+    delivery after its end to the next is taken from all months that have had
+    both.  A month's total grows by all steps that the oldest month has had and
+    it has not; a month without a delivery after its end has no estimate.
+    """
+    added = arrivals(raw, "yyyy-MM-dd").persist()
+    # Days of delivery and steps of growth are few: one for each day at most.
+    deliveries = added.select("entrega").distinct().withColumn("numero", F.row_number().over(Window.orderBy("entrega")))
+    ends = added.groupBy("ano_mes").agg(F.sum("novas").alias("notificacoes"), F.date_format(
+        F.last_day(F.to_date("ano_mes", "yyyy-MM")), "yyyy-MM-dd").alias("fim"))
+    before = ends.join(deliveries, F.col("entrega") <= F.col("fim"), "left").groupBy("ano_mes", "notificacoes").agg(
+        F.count("entrega").alias("antes"))
+    months = before.withColumn("entregas", deliveries.agg(F.count(F.lit(1))).scalar() - F.col("antes"))
+    steps = months.where("entregas > 0").select("ano_mes", F.explode(F.sequence(F.lit(1).cast("long"), "entregas")).alias("k"))
+    arrived = added.join(deliveries, "entrega").join(months, "ano_mes").groupBy(
+        "ano_mes", F.greatest(F.col("numero") - F.col("antes"), F.lit(1)).alias("k")).agg(F.sum("novas").alias("novas"))
+    in_order = Window.partitionBy("ano_mes").orderBy("k")
+    so_far = steps.join(arrived, ["ano_mes", "k"], "left").withColumn(
+        "n", F.sum(F.coalesce("novas", F.lit(0))).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    growth = so_far.withColumn("next", F.lead("n").over(in_order)).where("next is not null").groupBy("k").agg(
+        F.when(F.sum("n") > 0, F.sum("next") / F.sum("n")).otherwise(1.0).alias("growth"))
+    to_come = growth.select(F.col("k").alias("entregas"), F.product("growth").over(
+        Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)).alias("factor"))
+    expected = F.when(F.col("entregas") > 0, F.col("notificacoes") * F.coalesce("factor", F.lit(1.0)))
+    return months.join(to_come, "entregas", "left").select("ano_mes", "entregas", "notificacoes", expected.alias("esperadas"))

@@ -58,6 +58,36 @@ SELECT e.mes_entrega, r.ano_mes, count(*) AS notificacoes,
 FROM (SELECT DISTINCT mes_entrega FROM recebida) e JOIN recebida r ON r.mes_entrega <= e.mes_entrega
 GROUP BY e.mes_entrega, r.ano_mes"""
 
+EXPECTED_MONTHLY_TOTALS_SQL = f"""WITH texto AS (
+  SELECT regexp_replace("DataNotificacao", '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g') AS dia, recebido_em FROM notificacoes
+),
+lida AS (
+  SELECT CASE WHEN regexp_full_match(dia, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+              THEN CAST(try_strptime(dia, '%d/%m/%Y') AS DATE) END AS data, CAST(recebido_em AS DATE) AS entrega
+  FROM texto
+),
+linha AS (
+  SELECT strftime(data, '%Y-%m') AS ano_mes, last_day(data) AS fim, entrega
+  FROM lida WHERE data BETWEEN DATE '2020-01-01' AND DATE '2026-12-31'
+),
+mes AS (SELECT ano_mes, fim, count(*) AS notificacoes FROM linha GROUP BY ano_mes, fim),
+passo AS (
+  SELECT m.ano_mes, e.entrega, row_number() OVER (PARTITION BY m.ano_mes ORDER BY e.entrega) AS k
+  FROM mes m JOIN (SELECT DISTINCT entrega FROM linha) e ON e.entrega > m.fim
+),
+ate AS (
+  SELECT p.ano_mes, p.k, count(l.entrega) AS n
+  FROM passo p LEFT JOIN linha l ON l.ano_mes = p.ano_mes AND l.entrega <= p.entrega GROUP BY p.ano_mes, p.k
+),
+cresce AS (
+  SELECT a.k, CASE WHEN sum(a.n) > 0 THEN sum(b.n) / sum(a.n) ELSE 1 END AS g
+  FROM ate a JOIN ate b ON b.ano_mes = a.ano_mes AND b.k = a.k + 1 GROUP BY a.k
+),
+tem AS (SELECT m.ano_mes, m.notificacoes, count(p.k) AS entregas FROM mes m LEFT JOIN passo p USING (ano_mes) GROUP BY ALL)
+SELECT ano_mes, entregas, notificacoes, CASE WHEN entregas > 0 THEN
+       notificacoes * COALESCE((SELECT product(g) FROM cresce WHERE k >= entregas), 1) END AS esperadas
+FROM tem"""
+
 CONFORM_MUNICIPALITY_NAMES_SQL = f"""WITH {STAR_CTE},
 nome AS (
   SELECT "Municipio" AS municipio, count(*) AS linhas,
