@@ -109,7 +109,8 @@ def expected_monthly_totals(raw: DataFrame) -> DataFrame:
     before = ends.join(deliveries, F.col("entrega") <= F.col("fim"), "left").groupBy("ano_mes", "notificacoes").agg(
         F.count("entrega").alias("antes"))
     months = before.withColumn("entregas", deliveries.agg(F.count(F.lit(1))).scalar() - F.col("antes"))
-    steps = months.where("entregas > 0").select("ano_mes", F.explode(F.sequence(F.lit(1).cast("long"), "entregas")).alias("k"))
+    steps = months.where("entregas > 0").select(
+        "ano_mes", F.explode(F.sequence(F.lit(1).cast("long"), "entregas")).alias("k"))
     arrived = added.join(deliveries, "entrega").join(months, "ano_mes").groupBy(
         "ano_mes", F.greatest(F.col("numero") - F.col("antes"), F.lit(1)).alias("k")).agg(F.sum("novas").alias("novas"))
     in_order = Window.partitionBy("ano_mes").orderBy("k")
@@ -120,4 +121,5 @@ def expected_monthly_totals(raw: DataFrame) -> DataFrame:
     to_come = growth.select(F.col("k").alias("entregas"), F.product("growth").over(
         Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)).alias("factor"))
     expected = F.when(F.col("entregas") > 0, F.col("notificacoes") * F.coalesce("factor", F.lit(1.0)))
-    return months.join(to_come, "entregas", "left").select("ano_mes", "entregas", "notificacoes", expected.alias("esperadas"))
+    return months.join(to_come, "entregas", "left").select(
+        "ano_mes", "entregas", "notificacoes", expected.alias("esperadas"))
