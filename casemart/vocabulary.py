@@ -25,6 +25,10 @@ COMORBIDITY_COLS = (
 )
 USED_COLS = (DATE_COL, TOWN_COL, AGE_COL, SEX_COL, CLASS_COL, OUTCOME_COL) + COMORBIDITY_COLS
 
+# Raw columns that only the search for repeated cases uses.
+REGISTERED_COL = "DataCadastro"
+DISTRICT_COL = "Bairro"
+
 # Delivery bookkeeping columns of the raw tables.
 LINE_COL = "linha"
 FILE_COL = "arquivo"
