@@ -74,6 +74,14 @@ def test_redelivered_lines_are_dropped_without_sorting(spark):
     assert "Sort" not in out._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_lines_that_may_have_a_copy_are_compared_whole(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "b", "x"), (2, "a", None), (None, "a", "x"), (None, "a", "y")]
+    out = drop_redelivered(spark.createDataFrame(rows, "linha long, arquivo string, t string"))
+    assert sorted(map(repr, map(tuple, out.collect()))) == sorted(map(repr, set(rows)))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi") and "LeftAnti" in plan
+
+
 def test_merge_adds_only_new_members_after_max_key(spark):
     existing = spark.createDataFrame([(-1, "DESCONHECIDO"), (3, "B"), (9, "D")], "sk_local int, municipio string")
     candidates = spark.createDataFrame([("A",), ("B",), ("C",), ("C",), ("DESCONHECIDO",)], "municipio string")
