@@ -70,10 +70,12 @@ MONTHLY_SCHEMA = schema_of("ano_mes string, notificacoes bigint")
 
 def start_monthly_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Notifications per calendar month of lines with a known date; late lines count in their own month."""
-    keyed = _date_key(lines).where(F.col("sk_data_notificacao") > 0)
+    keyed = _date_key(lines)
     month = F.format_string("%04d-%02d", (F.col("sk_data_notificacao") / 10000).cast("int"),
                             ((F.col("sk_data_notificacao") / 100) % 100).cast("int"))
-    agg = keyed.groupBy(month.alias("ano_mes")).agg(F.count(F.lit(1)).alias("notificacoes"))
+    # Lines without a known date go after the sum: a filter on the key would parse every date again and again.
+    known = F.when(F.col("sk_data_notificacao") > 0, F.lit(1))
+    agg = keyed.groupBy(month.alias("ano_mes")).agg(F.sum(known).alias("notificacoes")).where("notificacoes is not null")
     return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
 
 
