@@ -70,12 +70,18 @@ def dw_expected_deaths(tables: Tables) -> DataFrame:
 
 
 def arrivals(raw: DataFrame, delivery: str) -> DataFrame:
-    """(ano_mes, entrega, novas): rows of each known month by the UTC time of arrival, formatted by ``delivery``."""
-    dated = canonical(raw, (DATE_COL,)).select(
-        parse_strict_dmy(clean_text(F.col(DATE_COL))).alias("dia"),
+    """(ano_mes, entrega, novas): rows of each known month by the UTC time of arrival, formatted by ``delivery``.
+
+    Rows are counted by their texts first, so that each text is parsed once for every arrival and not for every row.
+    """
+    texts = canonical(raw, (DATE_COL,)).groupBy(DATE_COL, RECEIVED_COL).agg(F.count(F.lit(1)).alias("linhas"))
+    dated = texts.select(
+        "linhas", parse_strict_dmy(clean_text(F.col(DATE_COL))).alias("dia"),
         F.date_format(F.to_utc_timestamp(RECEIVED_COL, F.current_timezone()), delivery).alias("entrega"))
-    return dated.where(date_key(F.col("dia")) > 0).groupBy(
-        F.date_format("dia", "yyyy-MM").alias("ano_mes"), "entrega").agg(F.count(F.lit(1)).alias("novas"))
+    # Unknown dates go after the sum: Spark would move a filter on the date itself below the count of the texts.
+    known = F.when(date_key(F.col("dia")) > 0, F.col("linhas"))
+    return dated.groupBy(F.date_format("dia", "yyyy-MM").alias("ano_mes"), "entrega").agg(
+        F.sum(known).alias("novas")).where("novas is not null")
 
 
 def monthly_series_vintages(raw: DataFrame) -> DataFrame:
