@@ -76,7 +76,8 @@ def start_monthly_counts(lines: DataFrame, out: str, checkpoint: str, available_
     # Lines without a known date go after the sum: a filter on the key would parse every date again and again.
     known = F.when(F.col("sk_data_notificacao") > 0, F.lit(1))
     agg = keyed.groupBy(month.alias("ano_mes")).agg(F.sum(known).alias("notificacoes")).where("notificacoes is not null")
-    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now)
+    return sinks.start(agg, sinks.batch_writer(out), checkpoint, available_now=available_now,
+                       most_partitions=sinks.FEW_KEYS_PARTITIONS)
 
 
 def monthly_counts(spark: SparkSession, out: str) -> DataFrame:

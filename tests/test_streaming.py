@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemart import jobs
+from casemart.sources import fs
 from casemart.sources.warehouse import SCHEMAS, Warehouse
 from casemart.streaming import jobs as stream
 from casemart.streaming import sinks
@@ -145,3 +146,26 @@ def test_fact_of_many_segments_is_one_scan(spark, scratch):
     assert read.schema == SCHEMAS[fact]
     assert rows(read) == sorted(tuple(r) for df in rows_of for r in df.collect())
     assert read._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+STARTS = {
+    "monthly": stream.start_monthly_counts,
+}
+
+
+@pytest.mark.parametrize("name", STARTS)
+def test_aggregates_with_few_keys_keep_few_state_partitions(spark, deliveries, scratch, name):
+    raw, parts = deliveries
+    landing, ckpt = scratch("landing"), scratch("ckpt")
+    _land(parts[0], landing, 0)
+    before = spark.conf.get(sinks.SHUFFLE_PARTITIONS)
+    spark.conf.set(sinks.SHUFFLE_PARTITIONS, "20")
+    try:
+        started = STARTS[name](stream.read_lines(spark, landing, raw.schema), scratch("out"), ckpt)
+        assert spark.conf.get(sinks.SHUFFLE_PARTITIONS) == "20"
+        stream.run_to_end(*(started if isinstance(started, tuple) else (started,)))
+    finally:
+        spark.conf.set(sinks.SHUFFLE_PARTITIONS, before)
+    state = f"{ckpt}/linhas/state/0" if name == "deliveries" else f"{ckpt}/state/0"
+    kept = [f for f in fs.list_dir(spark, state) if f.path.rsplit("/", 1)[-1].isdigit()]
+    assert len(kept) == sinks.FEW_KEYS_PARTITIONS
