@@ -151,6 +151,7 @@ def test_fact_of_many_segments_is_one_scan(spark, scratch):
 STARTS = {
     "monthly": stream.start_monthly_counts,
     "years": stream.start_kpis_by_year,
+    "municipalities": stream.start_municipality_counts,
 }
 
 
