@@ -152,6 +152,7 @@ STARTS = {
     "monthly": stream.start_monthly_counts,
     "years": stream.start_kpis_by_year,
     "municipalities": stream.start_municipality_counts,
+    "first seen": stream.start_first_seen_municipalities,
 }
 
 
