@@ -153,6 +153,7 @@ STARTS = {
     "years": stream.start_kpis_by_year,
     "municipalities": stream.start_municipality_counts,
     "first seen": stream.start_first_seen_municipalities,
+    "unknown keys": stream.start_unknown_keys,
 }
 
 
