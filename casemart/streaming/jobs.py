@@ -151,9 +151,11 @@ def start_delivery_counts(lines: DataFrame, out: str, checkpoint: str,
     """Two queries per file: all lines, and distinct lines after streaming deduplication."""
     total = lines.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("linhas"))
     distinct = lines.dropDuplicates([FILE_COL, LINE_COL]).groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("linhas"))
+    # The distinct count remembers every line, the other one only files.
     return tuple(
-        sinks.start(counts, sinks.batch_writer(f"{out}/{name}"), f"{checkpoint}/{name}", available_now=available_now)
-        for name, counts in (("linhas", total), ("distintas", distinct)))
+        sinks.start(counts, sinks.batch_writer(f"{out}/{name}"), f"{checkpoint}/{name}", available_now=available_now,
+                    most_partitions=most)
+        for name, counts, most in (("linhas", total, sinks.FEW_KEYS_PARTITIONS), ("distintas", distinct, None)))
 
 
 def delivery_check(spark: SparkSession, out: str, manifest: DataFrame, manifest_rows: int) -> DataFrame:

@@ -154,6 +154,7 @@ STARTS = {
     "municipalities": stream.start_municipality_counts,
     "first seen": stream.start_first_seen_municipalities,
     "unknown keys": stream.start_unknown_keys,
+    "deliveries": stream.start_delivery_counts,
 }
 
 
