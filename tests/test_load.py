@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemart import jobs
+from casemart.plans.dimensions import candidates_of, dimension_candidates, with_profile_band
 from casemart.plans.integrity import check_integrity
 from casemart.plans.load import STEPS, IntegrityError, load_warehouse
+from casemart.plans.staging import stage_notifications
 from casemart.sources.raw import SchemaError, read_table
 from casemart.sources.warehouse import Warehouse
-from casemart.vocabulary import DIM_LOCATION, FACT, TABLES
+from casemart.vocabulary import DIM_COMORBIDITY, DIM_LOCATION, DIM_PROFILE, FACT, TABLES
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +146,18 @@ def test_dimension_jobs_write_again_and_rerun_after_a_stop(spark, data_dir, scra
     jobs.seed_dimensions(spark, wh, folder)
     merged = load_warehouse(spark, jobs.raw_rows(spark, folder), wh).table("dim_localidade")
     assert sorted(merged.collect()) == sorted(first.collect())
+
+
+def test_dimension_candidates_never_copy_rows(spark, raw):
+    staged = stage_notifications(raw)
+    found = dimension_candidates(staged)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = with_profile_band(staged).collect()
+    expected = {
+        DIM_LOCATION: {(r.Municipio,) for r in rows if r.Municipio != "DESCONHECIDO"},
+        DIM_PROFILE: {(r.faixa_etaria, r.Sexo) for r in rows},
+        DIM_COMORBIDITY: {(r.ComorbidadeCardio, r.ComorbidadeDiabetes, r.ComorbidadeObesidade, r.ComorbidadePulmao,
+                           r.ComorbidadeTabagismo, r.ComorbidadeRenal) for r in rows},
+    }
+    for table, members in expected.items():
+        assert sorted(map(tuple, candidates_of(table, found).collect())) == sorted(members)
