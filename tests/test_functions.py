@@ -15,6 +15,7 @@ from casemart.functions import (
     parse_flat_date,
     parse_strict_dmy,
     strict_age_band,
+    strip_space,
     year_month,
 )
 
@@ -111,6 +112,15 @@ def test_clean_text(spark, raw, staged):
         assert row["c"] == raw.strip()
 
 
+def test_white_space_is_stripped_without_regular_expressions(spark):
+    spaces = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+    texts = [f"{a}{w}{b}" for s in spaces for w in ("x", f"Ó{s}bitã", "\x7f", "\u200b", "!~") for a, b in
+             (("", ""), (s, ""), ("", s), (s, s), (f" {s}", f"{s}{s}"))] + ["", *spaces, "".join(spaces), None]
+    cleaned = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_space(F.col("t")).alias("s"))
+    assert [r["s"] for r in cleaned.collect()] == [None if t is None else t.strip() for t in texts]
+    assert "regexp" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_white_space_set_matches_python():
     from casemart.functions.text import WHITE_SPACE
 
