@@ -161,3 +161,22 @@ def test_dimension_candidates_never_copy_rows(spark, raw):
     }
     for table, members in expected.items():
         assert sorted(map(tuple, candidates_of(table, found).collect())) == sorted(members)
+
+
+def test_members_left_more_than_once_do_not_stop_a_load(spark, data_dir, raw, scratch):
+    plain, twice = Warehouse(spark, scratch("once")), Warehouse(spark, scratch("twice"))
+    for wh in (plain, twice):
+        jobs.seed_dimensions(spark, wh, f"{data_dir}/sf0.001")
+    base = twice.snapshot()
+    # The same municipalities again under higher keys, made up for this test.
+    again = twice.read(DIM_LOCATION, base).withColumn("sk_local", F.col("sk_local") + 1000)
+    twice.publish(base.append(DIM_LOCATION, twice.write_segment(DIM_LOCATION, again)), base)
+    expected, found = load_warehouse(spark, raw, plain), load_warehouse(spark, raw, twice)
+    known = {r.sk_local for r in twice.read(DIM_LOCATION, base).collect()}
+
+    def facts(result):
+        keys = F.when(F.col("sk_local").isin(list(known)), F.col("sk_local"))
+        return sorted(map(tuple, result.fact().withColumn("sk_local", F.coalesce(keys, F.lit(0))).collect()))
+
+    assert found.fact().count() == raw.count()
+    assert facts(found) == facts(expected)
