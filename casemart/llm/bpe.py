@@ -19,8 +19,11 @@ CHUNKS_KEPT = 400_000
 WORDS_KEPT = 100_000
 LONGEST_KEPT = 64
 
-# Words of lower-case ASCII text; any other text is split by the library.
-SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+# Lower-case letters of Western and Central European languages, each one composed character.
+LETTERS = "a-zß-öø-ÿāăąćĉċčďđēĕėęěĝğġģĥħĩīĭįıĳĵķĸĺļľŀłńņňŉŋōŏőœŕŗřśŝşšţťŧũūŭůűųŵŷźżžſ"
+# Words of text in ASCII and these letters; any other text is split by the library.
+SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\t-\r {LETTERS}0-9]+")
+EUROPEAN = re.compile(rf"[\x00-\x7f{LETTERS}]*")
 
 
 def byte_symbols() -> list[str]:
@@ -81,10 +84,10 @@ class WordBpe:
 
     def words(self, text: str) -> list[str]:
         """The words that are merged separately, in order."""
-        if not text.isascii():
+        lower = text.lower()
+        if not lower.isascii() and not EUROPEAN.fullmatch(lower):
             return [word for word, _ in self.splitter.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
-        text = text.lower()
-        return [text] if text.isalpha() else SPLIT.findall(text)
+        return [lower] if lower.isalpha() else SPLIT.findall(lower)
 
     def count(self, text: str) -> int:
         """Number of tokens of ``text``; a special string inside it is one token."""
@@ -98,7 +101,7 @@ class WordBpe:
     # what lies between spaces can be tokenized on its own.
     def _pieces(self, chunk: str) -> list[str]:
         """Text between special strings at even places, special strings at odd ones."""
-        return self.special_split.split(chunk) if any(s in chunk for s in self.special) else [chunk]
+        return self.special_split.split(chunk) if self.special_split.search(chunk) else [chunk]
 
     def _chunk_count(self, chunk: str) -> int:
         pieces = self._pieces(chunk)
@@ -106,6 +109,11 @@ class WordBpe:
             _remembered(w, self.word_counts, self._merged) for p in pieces[::2] for w in self.words(p))
 
     def _chunk_ids(self, chunk: str) -> bytes:
+        if not self.special_split.search(chunk):
+            words = self.words(chunk)
+            if len(words) == 1:
+                return _remembered(words[0], self.word_ids, self._library_ids)
+            return b"".join([_remembered(w, self.word_ids, self._library_ids) for w in words])
         return b"".join(
             self.special[p].to_bytes(4, "little") if k % 2
             else b"".join([_remembered(w, self.word_ids, self._library_ids) for w in self.words(p)])

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up texts, against plain versions and the tokenizer library."""
 
 import hashlib
+from array import array
 from importlib.resources import files
 from zlib import crc32
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from casemart.llm import licences, mixing, near_duplicates, packing, quality, simhash, token_counts, toxicity
+from casemart.llm import bpe, licences, mixing, near_duplicates, packing, quality, simhash, token_counts, toxicity
 
 # Made up for the tests: no text, empty, white space only, one word, ties, marks of all kinds, a very long text.
 ODD_TEXTS = [
@@ -227,3 +228,11 @@ def test_classifiers_tell_made_up_texts_apart(spark, odd, none):
         assert toxicity.fit(empty).score(odd).where("score between 0 and 1").count() == odd.count()
         assert quality.score(odd, quality.fit(empty)).where("score between 0 and 1").count() == odd.count()
     assert model.score(none).count() == quality.score(none, rules).count() == 0
+
+
+def test_accented_words_are_split_without_the_library():
+    known = bpe.WordBpe(token_counts.definition())
+    known.splitter = None
+    # Made-up text with composed letters, capitals, signs and a special string.
+    for text in ("Élève ÉTÉ, straße l'œuvre!", "São João d'Água 12/03", "Łódź<|endoftext|>żółć's", "ŞĞŸ"):
+        assert array("I", known.library.encode(text, add_special_tokens=False).ids).tobytes() == known.encode(text)
