@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from casemart.plans import audits, surveillance
+from casemart.plans import audits, fact, surveillance
+from casemart.vocabulary import USED_COLS
 
 
 def test_dates_are_parsed_after_equal_texts_are_counted(spark):
@@ -24,3 +25,12 @@ def test_lines_are_told_apart_in_tasks_of_bounded_size(spark, monkeypatch):
     assert sorted(tuple(r)[0:1] + tuple(r)[3:] for r in found.collect()) == [
         ("a", 7, 5, True, True), ("b", 1, 1, False, False), ("c", 0, 0, False, True)]
     assert "RepartitionByExpression [arquivo" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_confirmed_cases_are_counted_before_their_dates_are_parsed(spark):
+    rows = [("05/03/2021", "A", "Confirmados")] * 2 + [
+        ("5/3/2021", "A", "Confirmados"), ("05/03/2021", "A", "Descartados"), ("31/02/2021", "B", "Confirmados")]
+    cases = fact.confirmed_days(spark.createDataFrame(rows, "DataNotificacao string, Municipio string, Classificacao string"))
+    assert [tuple(r) for r in cases.collect()] == [("A", dt.date(2021, 3, 5), 3)]
+    below = cases._jdf.queryExecution().optimizedPlan().toString().rsplit("Aggregate", 1)[1]
+    assert "RLIKE" not in below.split("\n", 1)[1]
