@@ -34,3 +34,14 @@ def test_confirmed_cases_are_counted_before_their_dates_are_parsed(spark):
     assert [tuple(r) for r in cases.collect()] == [("A", dt.date(2021, 3, 5), 3)]
     below = cases._jdf.queryExecution().optimizedPlan().toString().rsplit("Aggregate", 1)[1]
     assert "RLIKE" not in below.split("\n", 1)[1]
+
+
+def test_repeated_notifications_take_one_shuffle(spark):
+    columns = ["arquivo", "linha", *USED_COLS]
+    same = ["x"] * (len(USED_COLS) - 1) + [None]
+    rows = [("a", 1, *same), ("a", 1, *same), ("a", 2, *same), ("b", 1, *same), ("b", 2, "y", *same[1:]), ("b", 2, "y", *same[1:])]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} {'long' if c == 'linha' else 'string'}" for c in columns))
+    found = audits.duplicate_notification_report(raw)
+    assert [tuple(r) for r in found.collect()] == [(*same, 3, 1)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hash") == 1
