@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from casemart.plans import audits, fact, surveillance
+from casemart.plans import audits, fact, integrity, surveillance
 from casemart.vocabulary import USED_COLS
 
 
@@ -45,3 +45,10 @@ def test_repeated_notifications_take_one_shuffle(spark):
     assert [tuple(r) for r in found.collect()] == [(*same, 3, 1)]
     assert found._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
     assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hash") == 1
+
+
+def test_only_texts_of_many_bytes_have_their_characters_counted(spark):
+    texts = spark.createDataFrame([("é" * 5,), ("é" * 6,), ("abcde",), ("abcdef",), (None,)], "t string")
+    counted = texts.agg(integrity._too_long({"t": 5}).alias("n"))
+    assert counted.first()["n"] == 2
+    assert "octet_length" in counted._jdf.queryExecution().optimizedPlan().toString()
